@@ -23,20 +23,25 @@ def dedupe_positions(positions: DataFrame) -> DataFrame:
     return positions.dropDuplicates()
 
 
-def latest_positions(positions: DataFrame) -> DataFrame:
+def latest_positions(positions: DataFrame, keys: tuple[str, ...] = ("flight_id",)) -> DataFrame:
     """One row per flight: its row with the greatest ``snapshot_ts``, then ``received_at``.
 
-    Late rows win when their snapshot is the newest. Distinct rows tying on both keys yield one of
-    them, whole. Extra columns beyond the 21 feed columns are carried along.
+    Late rows win when their snapshot is the newest. Distinct rows tying on both keys are settled
+    by comparing the remaining columns in table order (NULL lowest), so the result is one whole row
+    and does not depend on partitioning. Extra columns beyond the feed columns are carried along.
+    With ``keys=("snapshot_ts", "flight_id")`` the reduction is per flight and snapshot instead.
     """
-    cols = positions.columns
-    return (
-        positions.groupBy("flight_id")
-        .agg(F.max_by(F.struct(*cols), F.struct("snapshot_ts", "received_at")).alias("_latest"))
-        .select("_latest.*")
+    return positions.groupBy(*keys).agg(newest_row(positions.columns).alias("_latest")).select(
+        *[F.col(f"_latest.{c}") for c in positions.columns]
     )
 
 
+def newest_row(columns: list[str]) -> F.Column:
+    """Aggregate picking the newest row: greatest (snapshot_ts, received_at, other columns in order)."""
+    rest = [c for c in columns if c not in ("snapshot_ts", "received_at")]
+    return F.max(F.struct("snapshot_ts", "received_at", *rest))
+
+
 def usable(details: DataFrame) -> F.Column:
     """Predicate: the fetch succeeded and its payload parses as a JSON object."""
     return (F.col("http_status") == 200) & J.is_json_object(F.col("payload"))

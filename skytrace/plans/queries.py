@@ -31,17 +31,22 @@ def _enriched(spark: SparkSession, root: str) -> DataFrame:
     return enrich.enrich_flights(_attached(spark, root), _geo(spark, root))
 
 
-def latest_snapshot_time(spark: SparkSession, root: str):
-    """The newest snapshot time of the feed (the snapshot a single-snapshot run ingests)."""
-    return tables.read_positions(spark, root).agg(F.max("snapshot_ts")).first()[0]
+def busiest_snapshot_time(spark: SparkSession, root: str):
+    """The snapshot time with the most position rows, the newest among ties.
+
+    Single-snapshot jobs run on it: the feed's first and last snapshots of a window are sparse,
+    while the busiest one exercises the full volume of a snapshot.
+    """
+    counts = tables.read_positions(spark, root).groupBy("snapshot_ts").agg(F.count(F.lit(1)).alias("n"))
+    return counts.orderBy(F.desc("n"), F.desc("snapshot_ts")).first()["snapshot_ts"]
 
 
 # --- sources ------------------------------------------------------------------------------------
 
 
 def scan_flights(spark: SparkSession, root: str) -> DataFrame:
-    """The newest position snapshot of the feed, duplicates removed."""
-    return tables.scan_flights(tables.read_positions(spark, root), latest_snapshot_time(spark, root))
+    """The busiest position snapshot of the feed, duplicates removed."""
+    return tables.scan_flights(tables.read_positions(spark, root), busiest_snapshot_time(spark, root))
 
 
 def scan_airports(spark: SparkSession, root: str) -> DataFrame:
@@ -281,3 +286,103 @@ def flight_lifespans(spark: SparkSession, root: str) -> DataFrame:
 
 def position_speed_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return feed.position_speed_anomalies(tables.read_positions(spark, root))
+
+
+# --- route network -----------------------------------------------------------------------------
+
+
+def route_graph_components(spark: SparkSession, root: str) -> DataFrame:
+    from skytrace.operators import graph
+
+    return graph.connected_components(graph.route_edges(_enriched(spark, root)))
+
+
+def airport_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    from skytrace.operators import graph
+
+    return graph.pagerank(graph.route_edges(_enriched(spark, root)))
+
+
+def min_hops_from_hub(spark: SparkSession, root: str) -> DataFrame:
+    from skytrace.operators import graph
+
+    return graph.min_hops_from_hub(graph.route_edges(_enriched(spark, root)))
+
+
+# --- writes, pipelines and merges --------------------------------------------------------------
+# Each job writes into a fresh folder under the shared checkpoint directory, stamped with the
+# current UTC time as its run timestamp, and returns what it wrote.
+
+
+def _store(spark: SparkSession, purpose: str) -> str:
+    from skytrace.session import new_work_folder
+
+    return new_work_folder(spark, purpose)
+
+
+def write_snapshot_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """Write the de-duplicated feed as a new Parquet snapshot; returns its path and row count."""
+    from skytrace.session import run_timestamp
+    from skytrace.sources.snapshots import write_snapshot
+
+    w = write_snapshot(dedupe_positions(spark, root), _store(spark, "store"), "ingest", "Flights", run_timestamp())
+    return spark.createDataFrame([(w.path, w.row_count)], "path string, row_count bigint")
+
+
+def write_snapshot_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the airline ranking as a new CSV snapshot with a header; returns path and row count."""
+    from skytrace.session import run_timestamp
+    from skytrace.sources.snapshots import write_snapshot
+
+    w = write_snapshot(most_active_airline(spark, root), _store(spark, "store"), "result", "most_active_airline", run_timestamp(), fmt="csv")
+    return spark.createDataFrame([(w.path, w.row_count)], "path string, row_count bigint")
+
+
+def ingest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Land the busiest snapshot in the ingest zone of a fresh store; one row per dataset."""
+    from skytrace.plans import etl
+    from skytrace.session import run_timestamp
+
+    t = tables.FlightTables.load(spark, root)
+    written = etl.ingest_snapshot(spark, t, busiest_snapshot_time(spark, root), _store(spark, "store"), run_timestamp())
+    return spark.createDataFrame([(w.dataset, w.rows) for w in written], "dataset string, rows bigint")
+
+
+def publish_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Enrich all attached flights once, then publish the seven reports as CSV; one row per report."""
+    from skytrace.plans import etl
+    from skytrace.schemas import ENRICHED
+    from skytrace.session import run_timestamp
+    from skytrace.sources import snapshots
+
+    store, run_ts = _store(spark, "store"), run_timestamp()
+    snapshots.write_snapshot(_enriched(spark, root), store, etl.ENHANCED, "Flights_detailed", run_ts)
+    enriched = snapshots.read_snapshot(spark, store, etl.ENHANCED, "Flights_detailed", run_ts, schema=ENRICHED)
+    written = etl.publish_reports(
+        spark, enriched, tables.scan_airlines(spark, root), tables.scan_airports(spark, root), store, run_ts
+    )
+    return spark.createDataFrame([(w.dataset, w.rows) for w in written], "dataset string, rows bigint")
+
+
+def run_etl(spark: SparkSession, root: str) -> DataFrame:
+    """The whole ETL for the busiest snapshot into a fresh store; one row per written dataset."""
+    from skytrace.plans import etl
+    from skytrace.session import run_timestamp
+
+    t = tables.FlightTables.load(spark, root)
+    written = etl.run_etl(spark, t, busiest_snapshot_time(spark, root), _store(spark, "store"), run_timestamp())
+    return spark.createDataFrame([(w.zone, w.dataset, w.rows) for w in written], "zone string, dataset string, rows bigint")
+
+
+def backfill_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The ETL for every snapshot time of the feed into a fresh store; per-snapshot counts."""
+    from skytrace.plans import backfill
+
+    return backfill.backfill_snapshots(spark, tables.FlightTables.load(spark, root), _store(spark, "store"))
+
+
+def upsert_current_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the feed, one landing day at a time, into a fresh current-flights table."""
+    from skytrace.plans import merge
+
+    return merge.upsert_current_flights(spark, tables.read_positions(spark, root), _store(spark, "current-flights"))

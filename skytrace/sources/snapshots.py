@@ -26,6 +26,10 @@ FORMATS = ("parquet", "csv")
 # CSV dialect of published reports: comma-separated, RFC 4180 quoting (a quote inside a value is
 # doubled), NULL as an empty unquoted field and empty text as a quoted empty field.
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""', "encoding": "UTF-8"}
+# Reading back: an unquoted empty field is NULL and a quoted empty field ("") is empty text. The
+# parser reports unquoted empty fields as ``nullValue``, so it is set to a NUL character that text
+# fields never hold, keeping it apart from the empty text of quoted empty fields.
+CSV_READ_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": "\u0000", "emptyValue": "", "encoding": "UTF-8"}
 
 
 def snapshot_id(run_ts: datetime) -> str:
@@ -146,7 +150,7 @@ def _reader(spark: SparkSession, fmt: str, schema: T.StructType | str | None, he
         raise ValueError(f"unknown snapshot format {fmt!r}; expected one of {FORMATS}")
     r = spark.read.format(fmt)
     if fmt == "csv":
-        r = r.options(**CSV_OPTIONS).option("header", header).option("multiLine", True)
+        r = r.options(**CSV_READ_OPTIONS).option("header", header).option("multiLine", True)
     if schema is not None:
         r = r.schema(schema)
     return r

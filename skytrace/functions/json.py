@@ -6,7 +6,7 @@ expected one: a number sent as text, or text sent as a number, reads as NULL ins
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # VARIANT scalar types that come from a JSON number written without fraction or exponent.
@@ -52,6 +52,46 @@ def kind(x: Column) -> Column:
     )
 
 
+def typed(x: Column, type_name: Column, want: str) -> Column:
+    """Type a VARIANT value ``x`` whose ``schema_of_variant`` is ``type_name``.
+
+    ``want`` is ``string`` (JSON strings), ``integer`` (JSON integers as bigint) or ``number``
+    (any JSON number as double); any other kind gives NULL. Taking the type name as an input lets
+    callers compute it once per value in an earlier projection.
+    """
+    ints = type_name.isin(*_INTEGER_TYPES)
+    if want == "string":
+        return F.when(type_name == "STRING", F.variant_get(x, "$", "string"))
+    if want == "integer":
+        return F.when(ints, F.try_variant_get(x, "$", "bigint"))
+    if want == "number":
+        numeric = ints | type_name.startswith("DECIMAL") | type_name.isin("DOUBLE", "FLOAT")
+        return F.when(numeric, F.try_variant_get(x, "$", "double"))
+    raise ValueError(f"unknown JSON type request {want!r}")
+
+
+def typed_fields(df: DataFrame, v: str, fields: dict[str, tuple[str, str]], keep: list) -> DataFrame:
+    """Extract typed payload fields from VARIANT column ``v`` in two projections.
+
+    ``fields`` maps an output name to (JSON path, wanted kind). The first projection takes each
+    field's VARIANT and its type name once; the second types them. Keeping the type name in its own
+    column means it is computed once per row even though several conditions test it.
+    """
+    staged = df.select(
+        *keep,
+        *[field(F.col(v), path).alias(f"_x_{name}") for name, (path, _) in fields.items()],
+    )
+    staged = staged.select(
+        *keep,
+        *[F.col(f"_x_{name}") for name in fields],
+        *[F.schema_of_variant(F.col(f"_x_{name}")).alias(f"_t_{name}") for name in fields],
+    )
+    return staged.select(
+        *keep,
+        *[typed(F.col(f"_x_{name}"), F.col(f"_t_{name}"), want).alias(name) for name, (_, want) in fields.items()],
+    )
+
+
 def as_string(v: Column, path: str) -> Column:
     """The value at ``path`` when it is a JSON string, else NULL."""
     x = field(v, path)

@@ -37,27 +37,30 @@ REQUIRED_COLUMNS = (
 )
 
 
+# Typed payload fields used by enrichment and the route analytics: output name -> (path, kind).
+PAYLOAD_FIELDS = {
+    "origin_airport_country_code": ("$.origin_airport_country_code", "string"),
+    "destination_airport_country_code": ("$.destination_airport_country_code", "string"),
+    "raw_origin_country_name": ("$.origin_airport_country_name", "string"),
+    "raw_destination_country_name": ("$.destination_airport_country_name", "string"),
+    "origin_airport_latitude": ("$.origin_airport_latitude", "number"),
+    "origin_airport_longitude": ("$.origin_airport_longitude", "number"),
+    "destination_airport_latitude": ("$.destination_airport_latitude", "number"),
+    "destination_airport_longitude": ("$.destination_airport_longitude", "number"),
+    "aircraft_model": ("$.aircraft_model", "string"),
+    "sched_departure": (_SCHED_DEP, "integer"),
+    "sched_arrival": (_SCHED_ARR, "integer"),
+    "real_departure": ("$.time_details.real.departure", "integer"),
+}
+
+
 def payload_fields(attached: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Typed payload fields of each attached flight, next to its latest-position fields.
 
     Strings, integers and numbers are only taken when the JSON kind matches; anything else is NULL.
     ``carry`` names extra input columns to keep (for example ``snapshot_ts`` in a backfill).
     """
-    parsed = attached.select(
-        "flight_id",
-        "airline_iata",
-        "latitude",
-        "longitude",
-        "registration",
-        "origin_airport_iata",
-        "destination_airport_iata",
-        *carry,
-        J.parse_object(F.col("payload")).alias("_v"),
-    )
-    v = F.col("_v")
-    sched_dep = J.as_integer(v, _SCHED_DEP)
-    sched_arr = J.as_integer(v, _SCHED_ARR)
-    return parsed.select(
+    keep = [
         "flight_id",
         "airline_iata",
         "latitude",
@@ -66,19 +69,9 @@ def payload_fields(attached: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         "origin_airport_iata",
         "destination_airport_iata",
         *carry,
-        J.as_string(v, "$.origin_airport_country_code").alias("origin_airport_country_code"),
-        J.as_string(v, "$.destination_airport_country_code").alias("destination_airport_country_code"),
-        J.as_string(v, "$.origin_airport_country_name").alias("raw_origin_country_name"),
-        J.as_string(v, "$.destination_airport_country_name").alias("raw_destination_country_name"),
-        J.as_number(v, "$.origin_airport_latitude").alias("origin_airport_latitude"),
-        J.as_number(v, "$.origin_airport_longitude").alias("origin_airport_longitude"),
-        J.as_number(v, "$.destination_airport_latitude").alias("destination_airport_latitude"),
-        J.as_number(v, "$.destination_airport_longitude").alias("destination_airport_longitude"),
-        J.as_string(v, "$.aircraft_model").alias("aircraft_model"),
-        sched_dep.alias("sched_departure"),
-        sched_arr.alias("sched_arrival"),
-        J.as_integer(v, "$.time_details.real.departure").alias("real_departure"),
-    )
+    ]
+    parsed = attached.select(*keep, J.parse_object(F.col("payload")).alias("_v"))
+    return J.typed_fields(parsed, "_v", PAYLOAD_FIELDS, keep)
 
 
 def duration(departure: Column, arrival: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.functions.geo import is_known_code
-from skytrace.functions.lookups import BROADCAST_MAX_ROWS, broadcast_if_small
+from skytrace.functions.lookups import broadcast_if_small
 from skytrace.session import new_work_folder
 from skytrace.sources.snapshots import _Files
 
@@ -105,7 +105,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, block:
     n = nodes.count()
     if n == 0:
         return _detach(nodes.select(F.col("node").alias("airport_iata"), F.lit(0.0).alias("pagerank")), _checkpoint)
-    small = n <= BROADCAST_MAX_ROWS
     base = (1.0 - damping) / n
     # Nodes without incoming edges keep the constant value (1 - d)/N, so each step only aggregates
     # the contributions into nodes that have incoming edges and appends the constant rows.
@@ -115,9 +114,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, block:
         )
     )
 
+    # Each step is a plain equi-join and one aggregation, so a block of steps runs as one job of
+    # pipelined stages; broadcasting the rank vector would launch a separate job per step.
     def step(y: DataFrame) -> DataFrame:
-        yy = F.broadcast(y) if small else y
-        into = p.join(yy.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
+        into = p.join(y.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             (F.lit(base) + F.lit(damping) * F.sum(F.col("p") * F.col("y"))).alias("y")
         )
         return into.unionByName(sources_only)

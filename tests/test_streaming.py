@@ -15,16 +15,22 @@ from skytrace.streaming import jobs
 from tests.conftest import data_dir
 
 
-def _land_in_parts(spark, work_dir, parts=4):
+def _land_in_parts(spark, work_dir, parts=4, first=None):
+    """Land the feed as ``parts`` files in landing order; only the first ``first`` now if given."""
     src = data_dir("sf0.001")
     landed = f"{work_dir}/landed"
     pos = read_positions(spark, src).withColumn("_part", F.ntile(parts).over(Window.orderBy("received_at")))
-    for i in range(1, parts + 1):
+
+    def land(i):
         pos.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(f"{landed}/flight_positions.parquet")
+
+    for i in range(1, (first or parts) + 1):
+        land(i)
     read_details(spark, src).coalesce(1).write.parquet(f"{landed}/flight_details.parquet")
     for name in ("countries", "country_aliases", "registration_marks"):
         spark.read.parquet(os.path.join(src, f"{name}.parquet")).write.parquet(f"{landed}/{name}.parquet")
-    return landed
+    rest = [lambda i=i: land(i) for i in range((first or parts) + 1, parts + 1)]
+    return landed, rest
 
 
 def _stream_rows(spark, landed):
@@ -34,34 +40,22 @@ def _stream_rows(spark, landed):
 
 
 def test_ingest_stream_restarts_without_loss_or_duplicates(spark, work_dir):
-    landed = _land_in_parts(spark, work_dir)
+    landed, rest = _land_in_parts(spark, work_dir, parts=4, first=2)
     paths = jobs.StreamPaths.under(f"{work_dir}/ingest")
-    from skytrace.sources import tables
-
-    original = tables.stream_table
-
-    def one_file_per_batch(spark_, root, name, max_files_per_trigger=None):
-        return original(spark_, root, name, max_files_per_trigger=1)
-
-    tables.stream_table = one_file_per_batch
-    jobs.stream_table = one_file_per_batch
-    try:
-        q = jobs.ingest_positions(spark, landed, paths, available_now=False)
-        q.processAllAvailable()
-        q.stop()
-        q = jobs.ingest_positions(spark, landed, paths, available_now=True)
-        q.awaitTermination()
-    finally:
-        tables.stream_table = original
-        jobs.stream_table = original
+    jobs.ingest_positions(spark, landed, paths).awaitTermination()
+    half = jobs.ingested_positions(spark, paths).count()
+    for land in rest:
+        land()
+    jobs.ingest_positions(spark, landed, paths).awaitTermination()
     got = jobs.ingested_positions(spark, paths)
     want = _stream_rows(spark, landed).distinct()
+    assert 0 < half < want.count()
     assert got.count() == want.count()
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
 def test_latest_state_and_enrichment_converge_on_batch(spark, work_dir):
-    landed = _land_in_parts(spark, work_dir)
+    landed, _ = _land_in_parts(spark, work_dir)
     table = f"{work_dir}/latest"
     q = jobs.latest_state(spark, landed, table, f"{work_dir}/latest-ckpt")
     q.awaitTermination()

@@ -14,17 +14,28 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse_object(text: Column) -> Column:
-    """Parse JSON text into a VARIANT, or NULL when it is not a valid JSON object."""
-    return F.when(is_json_object(text), F.try_parse_json(text))
+    """Parse JSON text into a VARIANT, or NULL when it is not a valid JSON object.
+
+    ``try_parse_json`` is NULL for invalid JSON; valid JSON whose first non-blank character is
+    ``{`` is an object. One parse per call.
+    """
+    return F.when(text.rlike(r"^[ \t\n\r]*\{"), F.try_parse_json(text))
 
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` parses as JSON and its top-level value is an object."""
-    return (
-        text.isNotNull()
-        & text.rlike(r"^[ \t\n\r]*\{")
-        & F.try_parse_json(text).isNotNull()
-    )
+    return parse_object(text).isNotNull()
+
+
+def parse_once(text: Column) -> Column:
+    """``parse_object`` wrapped in a one-element generator, for use as a select item.
+
+    Catalyst pushes filters below projections by inlining the projected expressions, which would
+    copy the parse into the filter once per referenced field. A column produced by a generator
+    cannot be inlined, so filters on fields derived from it stay above it and the payload is parsed
+    once per row.
+    """
+    return F.explode(F.array(parse_object(text)))
 
 
 def field(v: Column, path: str) -> Column:

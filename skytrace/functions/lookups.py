@@ -1,8 +1,9 @@
 """Lookup tables that enrichment joins against, and the size check that guards every broadcast.
 
 The geography tables (countries, spelling aliases, registration marks) are caller-supplied
-DataFrames. They are small directories, but a broadcast is only planned after their size has been
-checked; a table over the bound is joined with an ordinary shuffle join instead.
+DataFrames. They are small directories, but how they are applied depends on their checked size:
+literal map lookups for small ones, broadcast joins for medium ones and ordinary shuffle joins
+beyond that.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ CONTINENT_LABELS = {
 
 # Largest lookup table that is shipped to every task as a broadcast.
 BROADCAST_MAX_ROWS = 200_000
+# Largest lookup table that is embedded in the plan as a literal map (a few hundred KB at most).
+LITERAL_MAX_ROWS = 5_000
 
 
 def continent_label(code: Column) -> Column:
@@ -47,25 +50,38 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_MAX_ROWS) -> DataFr
     return F.broadcast(df) if row_count_at_most(df, limit) else df
 
 
+def _literal_map(pairs: list[tuple]) -> Column:
+    """A literal MAP column from (key, value) pairs, where value is a Column or a literal."""
+    return F.create_map(*[x for k, v in pairs for x in (F.lit(k), v if isinstance(v, Column) else F.lit(v))])
+
+
 @dataclass
 class Geography:
     """The country, alias and registration-mark directories, with their sizes checked once.
 
-    ``small`` records whether all three fit the broadcast bound; derived tables (the resolver, the
-    per-length mark tables) are no larger than their inputs, so the single check covers them.
+    Directories within ``LITERAL_MAX_ROWS`` are applied as literal map lookups: the resolver table is
+    built once with DataFrame joins, collected (it is bounded by the directory size) and embedded in
+    the plan, so enrichment adds no join, broadcast or extra job. Larger directories are applied with
+    broadcast joins when within ``BROADCAST_MAX_ROWS``, and with shuffle joins beyond that.
     """
 
     countries: DataFrame
     country_aliases: DataFrame
     registration_marks: DataFrame
     small: bool = True
+    literal: bool = False
 
     @classmethod
     def of(cls, countries: DataFrame, country_aliases: DataFrame, registration_marks: DataFrame) -> "Geography":
-        small = all(
-            row_count_at_most(t, BROADCAST_MAX_ROWS // 2) for t in (countries, country_aliases, registration_marks)
-        )
-        return cls(countries, country_aliases, registration_marks, small)
+        sizes = countries.select(F.lit(0).alias("t")).unionByName(country_aliases.select(F.lit(1).alias("t"))).unionByName(
+            registration_marks.select(F.lit(2).alias("t"))
+        ).groupBy("t").count().collect()
+        largest = max([r["count"] for r in sizes], default=0)
+        geo = cls(countries, country_aliases, registration_marks, largest <= BROADCAST_MAX_ROWS // 2, largest <= LITERAL_MAX_ROWS)
+        if geo.literal:
+            geo._resolver_rows = [tuple(r) for r in geo.resolver().collect()]
+            geo._mark_rows = [(r["prefix"], r["country"]) for r in registration_marks.where(F.length("prefix") > 0).collect()]
+        return geo
 
     def _hint(self, df: DataFrame) -> DataFrame:
         return F.broadcast(df) if self.small else df
@@ -97,9 +113,29 @@ class Geography:
         )
 
     def resolve_country(self, df: DataFrame, raw_col: str, prefix: str) -> DataFrame:
-        """Left-join the resolver on ``raw_col``; adds ``<prefix>_name`` (the corrected spelling,
-        or the raw value when no alias applies), ``<prefix>_alpha2``, ``<prefix>_continent`` and
-        ``<prefix>_known``. Row count is preserved because resolver keys are unique."""
+        """Resolve the raw country spelling in ``raw_col``; adds ``<prefix>_name`` (the corrected
+        spelling, or the raw value when no alias applies), ``<prefix>_alpha2``,
+        ``<prefix>_continent`` and ``<prefix>_known``. Row count is preserved."""
+        if self.literal:
+            entry = F.try_element_at(
+                _literal_map(
+                    [
+                        (raw, F.struct(F.lit(c).alias("c"), F.lit(a).alias("a"), F.lit(k).cast("string").alias("k"), F.lit(kn).alias("n")))
+                        for raw, c, a, k, kn in self._resolver_rows
+                    ]
+                )
+                if self._resolver_rows
+                else F.create_map().cast("map<string, struct<c:string,a:string,k:string,n:boolean>>"),
+                F.col(raw_col),
+            )
+            return (
+                df.withColumn(f"_{prefix}_r", entry)
+                .withColumn(f"{prefix}_alpha2", F.col(f"_{prefix}_r.a"))
+                .withColumn(f"{prefix}_continent", F.col(f"_{prefix}_r.k"))
+                .withColumn(f"{prefix}_name", F.coalesce(F.col(f"_{prefix}_r.c"), F.col(raw_col)))
+                .withColumn(f"{prefix}_known", F.coalesce(F.col(f"_{prefix}_r.n"), F.lit(False)))
+                .drop(f"_{prefix}_r")
+            )
         r = self.resolver().select(
             F.col("raw").alias(f"_{prefix}_raw"),
             F.col("corrected").alias(f"_{prefix}_corrected"),
@@ -114,6 +150,8 @@ class Geography:
 
     def mark_lengths(self) -> list[int]:
         """Distinct lengths of the registration prefixes (a handful of small integers)."""
+        if self.literal:
+            return sorted({len(p) for p, _ in self._mark_rows}, reverse=True)
         rows = (
             self.registration_marks.select(F.length("prefix").alias("n"))
             .where(F.col("n") > 0)
@@ -125,11 +163,20 @@ class Geography:
     def registration_country(self, df: DataFrame, reg_col: str, out_col: str) -> DataFrame:
         """Add ``out_col``: the country of the longest registration mark that prefixes ``reg_col``.
 
-        Comparison is exact (case-sensitive, no trimming) and the suffix is not validated. There is
-        one broadcast equi-join per distinct prefix length, on ``substring(reg, 1, n) = prefix``, and
-        the longest match wins; all joins run in the same stage as the input, without a shuffle.
+        Comparison is exact (case-sensitive, no trimming) and the suffix is not validated. For each
+        distinct prefix length n, longest first, the first n characters are looked up among the
+        marks of that length (a literal map, or a broadcast equi-join on ``substring(reg, 1, n) =
+        prefix``); the longest match wins. No step shuffles the flights.
         """
         lengths = self.mark_lengths()
+        if self.literal:
+            found = [
+                F.try_element_at(
+                    _literal_map([(p, c) for p, c in self._mark_rows if len(p) == n]), F.substring(F.col(reg_col), 1, n)
+                )
+                for n in lengths
+            ]
+            return df.withColumn(out_col, F.coalesce(*found) if found else F.lit(None).cast("string"))
         found = []
         for n in lengths:
             marks = self.registration_marks.where(F.length("prefix") == n).select(

@@ -120,7 +120,7 @@ def detect_type_drift(attached: DataFrame) -> DataFrame:
     top-level (key, value) pairs with ``variant_explode``; kinds are reduced per key with a partial
     aggregate, so each key's kind set (at most seven values) is all that is shuffled.
     """
-    pairs = attached.select(J.parse_object(F.col("payload")).alias("_v")).where(F.col("_v").isNotNull())
+    pairs = attached.select(J.parse_once(F.col("payload")).alias("_v")).where(F.col("_v").isNotNull())
     kv = pairs.select(F.explode(F.try_variant_get("_v", "$", "map<string, variant>")).alias("key", "value"))
     return (
         kv.select("key", J.kind(F.col("value")).alias("kind"))

@@ -70,7 +70,7 @@ def payload_fields(attached: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         "destination_airport_iata",
         *carry,
     ]
-    parsed = attached.select(*keep, J.parse_object(F.col("payload")).alias("_v"))
+    parsed = attached.select(*keep, J.parse_once(F.col("payload")).alias("_v"))
     return J.typed_fields(parsed, "_v", PAYLOAD_FIELDS, keep)
 
 

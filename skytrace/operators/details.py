@@ -117,17 +117,10 @@ def detect_type_drift(attached: DataFrame) -> DataFrame:
     """Top-level payload keys whose values arrive with two or more JSON kinds.
 
     Scope is the chosen payload of each attached flight. Each payload object is exploded into its
-    top-level (key, value) pairs with ``variant_explode``; kinds are reduced per key with a partial
-    aggregate, so each key's kind set (at most seven values) is all that is shuffled.
+    top-level (key, value) pairs; kinds are reduced per key with a partial aggregate, so each key's
+    kind set (at most seven values) is all that is shuffled.
     """
-    pairs = attached.select(J.parse_once(F.col("payload")).alias("_v")).where(F.col("_v").isNotNull())
-    kv = pairs.select(F.explode(F.try_variant_get("_v", "$", "map<string, variant>")).alias("key", "value"))
-    return (
-        kv.select("key", J.kind(F.col("value")).alias("kind"))
-        .groupBy("key")
-        .agg(F.array_sort(F.collect_set("kind")).alias("kinds"))
-        .where(F.size("kinds") >= 2)
-    )
+    return key_kinds(attached).where(F.size("kinds") >= 2)
 
 
 def fetch_retry_summary(details: DataFrame) -> DataFrame:
@@ -151,3 +144,55 @@ def fetch_retry_summary(details: DataFrame) -> DataFrame:
         .select(F.when(F.col("_first_ok").isNotNull(), F.col("_failures")).cast("bigint").alias("failures"))
     )
     return per_flight.groupBy("failures").agg(F.count(F.lit(1)).alias("flights"))
+
+
+def key_kinds(attached: DataFrame) -> DataFrame:
+    """Per top-level payload key of the chosen payloads: the sorted set of JSON kinds seen."""
+    pairs = attached.select(J.parse_once(F.col("payload")).alias("_v")).where(F.col("_v").isNotNull())
+    kv = pairs.select(F.explode(F.try_variant_get("_v", "$", "map<string, variant>")).alias("key", "value"))
+    return kv.select("key", J.kind(F.col("value")).alias("kind")).groupBy("key").agg(
+        F.array_sort(F.collect_set("kind")).alias("kinds")
+    )
+
+
+# Most distinct top-level keys a payload schema may have; the key list is schema-sized metadata.
+MAX_PAYLOAD_KEYS = 10_000
+
+
+def harmonize_types(attached: DataFrame, null_as_text: bool = False) -> DataFrame:
+    """One typed column per top-level payload key, with drifting keys turned into text.
+
+    A key seen with one JSON kind keeps a native type (integer as bigint, float as double, string,
+    boolean; objects and arrays stay VARIANT). A key seen with two or more kinds becomes text:
+    strings as they are, other values as their JSON text (``true``, ``1.5``), and JSON null as NULL,
+    or as the text ``None`` with ``null_as_text=True``. Absent keys are NULL.
+
+    The key list is computed by a distributed aggregation and only the (schema-sized) list of keys
+    and kinds reaches the driver, to build the projection.
+    """
+    kinds = key_kinds(attached).limit(MAX_PAYLOAD_KEYS + 1).collect()
+    if len(kinds) > MAX_PAYLOAD_KEYS:
+        raise ValueError(f"payloads carry more than {MAX_PAYLOAD_KEYS} distinct top-level keys")
+    parsed = attached.select("flight_id", J.parse_once(F.col("payload")).alias("_v")).where(F.col("_v").isNotNull())
+    cols = []
+    for row in sorted(kinds, key=lambda r: r["key"]):
+        key, seen = row["key"], set(row["kinds"])
+        x = F.variant_get(F.col("_v"), "$['" + key.replace("'", "\\\\'") + "']", "variant")
+        if len(seen) > 1:
+            k = J.kind(x)
+            null_value = F.lit("None") if null_as_text else F.lit(None).cast("string")
+            value = F.when(k == "string", F.variant_get(x, "$", "string")).when(k == "null", null_value).otherwise(F.to_json(x))
+        elif seen == {"integer"}:
+            value = F.try_variant_get(x, "$", "bigint")
+        elif seen == {"float"}:
+            value = F.try_variant_get(x, "$", "double")
+        elif seen == {"string"}:
+            value = F.variant_get(x, "$", "string")
+        elif seen == {"boolean"}:
+            value = F.try_variant_get(x, "$", "boolean")
+        elif seen == {"null"}:
+            value = F.lit(None).cast("string")
+        else:
+            value = x
+        cols.append(value.alias(key))
+    return parsed.select("flight_id", *cols)

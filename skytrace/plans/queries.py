@@ -386,3 +386,8 @@ def upsert_current_flights(spark: SparkSession, root: str) -> DataFrame:
     from skytrace.plans import merge
 
     return merge.upsert_current_flights(spark, tables.read_positions(spark, root), _store(spark, "current-flights"))
+
+
+def harmonize_types(spark: SparkSession, root: str) -> DataFrame:
+    """Chosen payloads with one column per top-level key; drifting keys as text."""
+    return details.harmonize_types(_attached(spark, root))

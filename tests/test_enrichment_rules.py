@@ -192,3 +192,24 @@ def test_trail_distance_matches_a_brute_force_sum(spark):
     assert [r.point_index for r in exploded] == [0, 1, 2, 3, 4, 5]
     assert exploded[4].lat is None and exploded[4].ts is None
     assert exploded[2].lat is None and exploded[2].lng == 1.0
+
+
+def test_harmonize_types_turns_drifting_keys_into_text(spark):
+    import json
+
+    specs = [
+        ("a", {}, json.dumps({"alt": 100, "speed": 1, "gate": "B2", "tail": "F-A", "ok": True})),
+        ("b", {}, json.dumps({"alt": "N/A", "speed": 1.5, "gate": None, "tail": "F-B", "ok": False})),
+        ("c", {}, json.dumps({"alt": 300, "speed": 2, "gate": "C1", "ok": True})),
+    ]
+    att = _attached(spark, specs)
+    got = {r.flight_id: r for r in details.harmonize_types(att).collect()}
+    assert [got[k].alt for k in "abc"] == ["100", "N/A", "300"]
+    assert [got[k].speed for k in "abc"] == ["1", "1.5", "2"]
+    assert [got[k].gate for k in "abc"] == ["B2", None, "C1"]
+    assert [got[k].tail for k in "abc"] == ["F-A", "F-B", None]
+    assert [got[k].ok for k in "abc"] == [True, False, True]
+    as_text = {r.flight_id: r.gate for r in details.harmonize_types(att, null_as_text=True).collect()}
+    assert as_text["b"] == "None"
+    types = dict(details.harmonize_types(att).dtypes)
+    assert types["tail"] == "string" and types["ok"] == "boolean" and types["alt"] == "string"

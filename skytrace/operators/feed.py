@@ -169,10 +169,13 @@ def snapshot_diff(positions: DataFrame) -> DataFrame:
 
     Presence pairs (flight, snapshot) are numbered per flight with ``lag``/``lead``; a flight
     appears at a snapshot when its own previous snapshot is not the calendar's previous one, and
-    disappears after a snapshot when its own next snapshot is not the calendar's next one.
+    disappears at the calendar's next snapshot when its own next snapshot is not that one. Each pair
+    emits both contributions, so one aggregation after one window pass produces all three counts.
     """
     cal = broadcast_if_small(snapshot_calendar(positions))
-    pairs = positions.select("flight_id", "snapshot_ts").distinct()
+    # Hashing the pairs by flight once serves both the de-duplication and the per-flight window; a
+    # flight has at most one pair per snapshot time, so no flight can overload a task.
+    pairs = positions.select("flight_id", "snapshot_ts").repartition("flight_id").distinct()
     w = Window.partitionBy("flight_id").orderBy("snapshot_ts")
     seen = (
         pairs.withColumn("_own_prev", F.lag("snapshot_ts").over(w))
@@ -181,22 +184,24 @@ def snapshot_diff(positions: DataFrame) -> DataFrame:
     )
     appeared = (F.col("_own_prev").isNull() | (F.col("_own_prev") != F.col("prev_ts"))).cast("bigint")
     leaves = F.col("next_ts").isNotNull() & (F.col("_own_next").isNull() | (F.col("_own_next") != F.col("next_ts")))
-    here = seen.groupBy("snapshot_ts").agg(F.count(F.lit(1)).alias("flights"), F.sum(appeared).alias("appeared"))
-    gone = (
-        seen.where(leaves)
-        .groupBy(F.col("next_ts").alias("snapshot_ts"))
-        .agg(F.count(F.lit(1)).alias("disappeared"))
+    contributions = seen.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("snapshot_ts").alias("ts"), F.lit(1).cast("bigint").alias("f"), appeared.alias("a"), F.lit(0).cast("bigint").alias("d")),
+                F.struct(F.when(leaves, F.col("next_ts")).alias("ts"), F.lit(0).cast("bigint").alias("f"), F.lit(0).cast("bigint").alias("a"), F.lit(1).cast("bigint").alias("d")),
+            )
+        ).alias("_c")
+    ).select("_c.*")
+    counts = (
+        contributions.where(F.col("ts").isNotNull())
+        .groupBy(F.col("ts").alias("snapshot_ts"))
+        .agg(F.sum("f").alias("flights"), F.sum("a").alias("appeared"), F.sum("d").alias("disappeared"))
     )
-    return (
-        cal.select("snapshot_ts")
-        .join(here, "snapshot_ts", "left")
-        .join(gone, "snapshot_ts", "left")
-        .select(
-            "snapshot_ts",
-            F.coalesce("flights", F.lit(0)).cast("bigint").alias("flights"),
-            F.coalesce("appeared", F.lit(0)).cast("bigint").alias("appeared"),
-            F.coalesce("disappeared", F.lit(0)).cast("bigint").alias("disappeared"),
-        )
+    return cal.select("snapshot_ts").join(counts, "snapshot_ts", "left").select(
+        "snapshot_ts",
+        F.coalesce("flights", F.lit(0)).cast("bigint").alias("flights"),
+        F.coalesce("appeared", F.lit(0)).cast("bigint").alias("appeared"),
+        F.coalesce("disappeared", F.lit(0)).cast("bigint").alias("disappeared"),
     )
 
 

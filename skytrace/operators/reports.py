@@ -221,14 +221,13 @@ def heavy_hitter_routes(enriched: DataFrame, share: float = 0.01) -> DataFrame:
     """Routes carrying at least ``share`` of the flights in scope, with their flight counts.
 
     Counts come from a combining aggregation (each task pre-aggregates its routes), so the estimate
-    is exact. The scope total is one scalar, computed by a global count and applied as a literal
-    threshold, so no table is ever gathered into one task.
+    is exact. The scope total is a scalar subquery over the same route counts; Spark plans it as a
+    one-value subquery (no join) and reuses the route-count exchange for it.
     """
-    total = _routes(enriched).count()
-    return (
-        route_counts(enriched)
-        .where(F.col("number_of_flights") >= F.lit(share * total))
-        .select("origin_airport_iata", "destination_airport_iata", F.col("number_of_flights").alias("estimated_flights"))
+    counts = route_counts(enriched)
+    total = counts.agg(F.sum("number_of_flights")).scalar()
+    return counts.where(F.col("number_of_flights") >= F.lit(share) * total).select(
+        "origin_airport_iata", "destination_airport_iata", F.col("number_of_flights").alias("estimated_flights")
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.functions import json as J
-from skytrace.functions.geo import haversine_km, manufacturer
+from skytrace.functions.geo import haversine_km, is_known_code, manufacturer
 from skytrace.functions.lookups import Geography
 from skytrace.schemas import ENRICHED_COLUMNS
 
@@ -255,3 +255,30 @@ def trail_distance_flown(attached: DataFrame) -> DataFrame:
     )
     flown = F.when(n >= 2, F.aggregate(legs, F.lit(0.0), lambda acc, d: acc + d)).otherwise(F.lit(0.0))
     return t.select("flight_id", n.cast("bigint").alias("points"), flown.alias("flown_km"))
+
+
+def route_delay_profile(attached: DataFrame) -> DataFrame:
+    """Per route (known origin and destination codes): flights with both scheduled and real
+    departure, mean departure delay in seconds and the share more than fifteen minutes late."""
+    known = is_known_code(F.col("origin_airport_iata")) & is_known_code(F.col("destination_airport_iata"))
+    f = payload_fields(attached).where(known & F.col("sched_departure").isNotNull() & F.col("real_departure").isNotNull())
+    delay = F.col("real_departure") - F.col("sched_departure")
+    return f.groupBy("origin_airport_iata", "destination_airport_iata").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg(delay).alias("mean_delay_seconds"),
+        F.avg((delay > 900).cast("double")).alias("late_share"),
+    )
+
+
+def payload_freshness(attached: DataFrame, details: DataFrame) -> DataFrame:
+    """Per attached flight: how old its chosen payload is relative to its latest position.
+
+    ``lag_seconds`` = latest snapshot_ts - fetched_at of the chosen payload (negative when the
+    payload was fetched after the snapshot). The fetch time comes from a join on ``fetch_id``,
+    which is unique per fetch (copies of a fetch are identical).
+    """
+    fetched = details.select("fetch_id", "fetched_at").dropDuplicates(["fetch_id"])
+    lag = F.floor((F.unix_micros("snapshot_ts") - F.unix_micros("fetched_at")) / F.lit(1_000_000)).cast("bigint")
+    return attached.select("flight_id", "snapshot_ts", "fetch_id").join(fetched, "fetch_id").select(
+        "flight_id", "snapshot_ts", "fetched_at", lag.alias("lag_seconds")
+    )

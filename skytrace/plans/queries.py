@@ -391,3 +391,13 @@ def upsert_current_flights(spark: SparkSession, root: str) -> DataFrame:
 def harmonize_types(spark: SparkSession, root: str) -> DataFrame:
     """Chosen payloads with one column per top-level key; drifting keys as text."""
     return details.harmonize_types(_attached(spark, root))
+
+
+def route_delay_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Departure delays per route, to find routes that run late whatever the airline."""
+    return enrich.route_delay_profile(_attached(spark, root))
+
+
+def payload_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Age of each flight's chosen payload at its latest position, to see how stale enrichment is."""
+    return enrich.payload_freshness(_attached(spark, root), tables.read_details(spark, root))

@@ -2,10 +2,10 @@
 
 A fetch is *usable* when it returned HTTP 200 with a payload that parses as a JSON object. Each
 flight's *chosen* payload is its usable fetch with the greatest ``fetched_at``, then ``fetch_id``.
-Both the latest position and the chosen payload are reduced per ``flight_id`` with ``max_by``
-aggregates, which Spark computes partially before the shuffle: only one candidate row per flight and
-partition crosses the network, whatever the number of snapshots, retries or duplicate deliveries,
-and a hot flight cannot overload one task. The two reductions are hash-partitioned on the same key,
+Both the latest position and the chosen payload are reduced per ``flight_id`` with ``max`` /
+``max_by`` aggregates over ordering structs, which Spark computes partially before the shuffle: only
+one candidate row per flight and partition crosses the network, whatever the number of snapshots,
+retries or duplicate deliveries, and a hot flight cannot overload one task. The two reductions are hash-partitioned on the same key,
 so the join between them adds no further shuffle.
 """
 

@@ -1,7 +1,7 @@
 """Reference SQL for the queries whose result plain SQL can state.
 
-Each ``skytrace/sql/<query>.sql`` holds the final part of one query; ``_base.sql`` holds the shared
-definitions (latest positions, chosen payloads, attached and enriched flights) written as common
+Each ``skytrace/sql/<query>.sql`` holds the final part of one query (a SELECT, or further common
+table expressions introduced by a comma, then a SELECT); ``_base.sql`` holds the shared definitions (latest positions, chosen payloads, attached and enriched flights) written as common
 table expressions. The SQL targets DuckDB over views named after the landed tables and is used by the
 tests to check the Spark jobs against an independent statement of the same result.
 """
@@ -23,6 +23,5 @@ def oracle_sql() -> dict[str, str]:
         if not entry.name.endswith(".sql") or entry.name.startswith("_"):
             continue
         body = entry.read_text(encoding="utf-8").strip()
-        joiner = "\n" if body.startswith(",") else "\n"
-        out[entry.name[:-4]] = f"WITH {base}{joiner}{body}"
+        out[entry.name[:-4]] = f"WITH {base}\n{body}"
     return out

@@ -2,8 +2,8 @@
 
 A ``KeyedTable`` keeps one row per key as numbered, immutable versions under one shared folder
 (``version=000001``, ``version=000002`` ...). Merging a batch unions the current version with the
-batch's rows, reduces per key with commutative, idempotent aggregates (``max_by`` on an ordering,
-``min``, set union), and writes the next version atomically (staging folder, then rename). Readers
+batch's rows, reduces per key with commutative, idempotent aggregates (``max`` over an ordering
+struct, ``min``, set union), and writes the next version atomically (staging folder, then rename). Readers
 always see a complete version, the written version cuts lineage, and re-applying a batch, for example
 after a failure between the write and the caller's bookkeeping, yields the same table.
 """

@@ -193,8 +193,9 @@ def _ordered_position() -> Column:
 def latest_state(spark: SparkSession, root: str, table_path: str, checkpoint: str, available_now: bool = True):
     """Keep each flight's newest position in a keyed table, merged batch by batch.
 
-    Each micro-batch is reduced per flight and merged with ``max_by`` on (snapshot_ts, received_at),
-    so a late row of an older snapshot never replaces a newer one and replaying a batch is harmless.
+    Each micro-batch is reduced per flight and merged by taking the greatest row ordered by
+    (snapshot_ts, received_at, remaining columns), so a late row of an older snapshot never replaces
+    a newer one and replaying a batch is harmless.
     """
     table = KeyedTable(spark, table_path, _newest_position)
     src = stream_table(spark, root, "flight_positions")

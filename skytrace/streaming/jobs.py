@@ -9,9 +9,11 @@ State stays bounded: de-duplication and window state are keyed with an event-tim
 behind a watermark. Lateness is judged per row (received_at - snapshot_ts), so whether a row counts
 never depends on how the input was split into micro-batches.
 
-Windowed jobs land de-duplicated (window, key, flight) records as they arrive; the distinct counts
-per window are a rollup over those records (``*_result`` functions), which is exact and unaffected
-by restarts.
+Windowed jobs have two outputs. The records output lands de-duplicated (window, key, flight)
+records as they arrive; the distinct counts per window are a rollup over those records
+(``*_result`` functions), exact and unaffected by restarts, including for windows still open when
+the input ends. The closed-window output (``*_closed``) writes each window's final count once, when
+the watermark has passed the window, for consumers that only want settled figures.
 """
 
 from __future__ import annotations
@@ -117,12 +119,30 @@ def _hour(ts: str) -> Column:
     return F.window(ts, "1 hour").start
 
 
-def airline_counts_windowed(spark: SparkSession, root: str, paths: StreamPaths, available_now: bool = True):
-    """Distinct (hour window of snapshot_ts, airline code, flight) records of rows landing in time."""
+def _airline_records(spark: SparkSession, root: str) -> DataFrame:
     src = stream_table(spark, root, "flight_positions").where(in_time())
     keyed = src.select(_hour("snapshot_ts").alias("window_start"), "airline_iata", "flight_id")
-    deduped = keyed.withWatermark("window_start", _WINDOW_SLACK).dropDuplicates(["window_start", "airline_iata", "flight_id"])
-    return _append(deduped, paths, available_now, "airline_counts_windowed")
+    return keyed.withWatermark("window_start", _WINDOW_SLACK).dropDuplicates(["window_start", "airline_iata", "flight_id"])
+
+
+def airline_counts_windowed(spark: SparkSession, root: str, paths: StreamPaths, available_now: bool = True):
+    """Distinct (hour window of snapshot_ts, airline code, flight) records of rows landing in time."""
+    return _append(_airline_records(spark, root), paths, available_now, "airline_counts_windowed")
+
+
+def closed_windows(records: DataFrame, key: str, count_name: str) -> DataFrame:
+    """Distinct flights per (window, key), emitted in append mode once the watermark passes the
+    window: rows of that window can no longer be accepted, so the count is final when written."""
+    return records.groupBy("window_start", key).agg(F.count(F.lit(1)).alias(count_name))
+
+
+def airline_counts_closed(spark: SparkSession, root: str, paths: StreamPaths, available_now: bool = True):
+    """Final per-window airline counts, each written once when its window closes."""
+    return _append(closed_windows(_airline_records(spark, root), "airline_iata", "flights"), paths, available_now, "airline_counts_closed")
+
+
+def closed_windows_result(spark: SparkSession, paths: StreamPaths, key: str, count_name: str) -> DataFrame:
+    return _read_sink(spark, paths.sink, f"window_start timestamp, {key} string, {count_name} bigint")
 
 
 def airline_counts_windowed_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -130,16 +150,27 @@ def airline_counts_windowed_result(spark: SparkSession, paths: StreamPaths) -> D
     return rec.groupBy("window_start", "airline_iata").agg(F.count_distinct("flight_id").alias("flights"))
 
 
-def airport_traffic(spark: SparkSession, root: str, paths: StreamPaths, available_now: bool = True):
-    """Distinct (hour window, origin airport, flight) records of airborne rows landing in time."""
+def _airport_records(spark: SparkSession, root: str) -> DataFrame:
     src = stream_table(spark, root, "flight_positions").where(
         in_time() & (F.col("on_ground") == 0) & is_known_code(F.col("origin_airport_iata"))
     )
     keyed = src.select(_hour("snapshot_ts").alias("window_start"), "origin_airport_iata", "flight_id")
-    deduped = keyed.withWatermark("window_start", _WINDOW_SLACK).dropDuplicates(
-        ["window_start", "origin_airport_iata", "flight_id"]
+    return keyed.withWatermark("window_start", _WINDOW_SLACK).dropDuplicates(["window_start", "origin_airport_iata", "flight_id"])
+
+
+def airport_traffic(spark: SparkSession, root: str, paths: StreamPaths, available_now: bool = True):
+    """Distinct (hour window, origin airport, flight) records of airborne rows landing in time."""
+    return _append(_airport_records(spark, root), paths, available_now, "airport_traffic")
+
+
+def airport_traffic_closed(spark: SparkSession, root: str, paths: StreamPaths, available_now: bool = True):
+    """Final per-window airborne counts per origin airport, each written once its window closes."""
+    return _append(
+        closed_windows(_airport_records(spark, root), "origin_airport_iata", "airborne_flights"),
+        paths,
+        available_now,
+        "airport_traffic_closed",
     )
-    return _append(deduped, paths, available_now, "airport_traffic")
 
 
 def airport_traffic_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:

@@ -33,14 +33,18 @@ def stream_late_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_airline_counts_windowed(spark: SparkSession, root: str) -> DataFrame:
-    paths = jobs.StreamPaths.under(new_work_folder(spark, "stream-airlines"))
+    folder = new_work_folder(spark, "stream-airlines")
+    paths = jobs.StreamPaths.under(f"{folder}/records")
     _run(jobs.airline_counts_windowed(spark, root, paths))
+    _run(jobs.airline_counts_closed(spark, root, jobs.StreamPaths.under(f"{folder}/closed")))
     return jobs.airline_counts_windowed_result(spark, paths)
 
 
 def stream_airport_traffic(spark: SparkSession, root: str) -> DataFrame:
-    paths = jobs.StreamPaths.under(new_work_folder(spark, "stream-airports"))
+    folder = new_work_folder(spark, "stream-airports")
+    paths = jobs.StreamPaths.under(f"{folder}/records")
     _run(jobs.airport_traffic(spark, root, paths))
+    _run(jobs.airport_traffic_closed(spark, root, jobs.StreamPaths.under(f"{folder}/closed")))
     return jobs.airport_traffic_result(spark, paths)
 
 

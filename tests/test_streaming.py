@@ -67,3 +67,29 @@ def test_latest_state_and_enrichment_converge_on_batch(spark, work_dir):
     enriched = streams.result()
     batch = queries.enrich_flights(spark, data_dir("sf0.001"))
     assert enriched.exceptAll(batch).isEmpty() and batch.exceptAll(enriched).isEmpty()
+
+
+def test_closed_windows_are_final_counts(spark, work_dir):
+    landed, _ = _land_in_parts(spark, work_dir, parts=4)
+    from skytrace.sources import tables
+
+    original = tables.stream_table
+
+    def one_file_per_batch(spark_, root, name, max_files_per_trigger=None):
+        return original(spark_, root, name, max_files_per_trigger=1)
+
+    jobs.stream_table = one_file_per_batch
+    try:
+        rec = jobs.StreamPaths.under(f"{work_dir}/records")
+        closed = jobs.StreamPaths.under(f"{work_dir}/closed")
+        jobs.airline_counts_windowed(spark, landed, rec).awaitTermination()
+        jobs.airline_counts_closed(spark, landed, closed).awaitTermination()
+    finally:
+        jobs.stream_table = original
+    exact = {(r.window_start, r.airline_iata): r.flights for r in jobs.airline_counts_windowed_result(spark, rec).collect()}
+    emitted = jobs.closed_windows_result(spark, closed, "airline_iata", "flights").collect()
+    assert emitted, "some windows close before the input ends"
+    keys = [(r.window_start, r.airline_iata) for r in emitted]
+    assert len(keys) == len(set(keys))
+    for r in emitted:
+        assert exact[(r.window_start, r.airline_iata)] == r.flights

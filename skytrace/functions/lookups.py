@@ -8,6 +8,7 @@ beyond that.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -50,9 +51,13 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_MAX_ROWS) -> DataFr
     return F.broadcast(df) if row_count_at_most(df, limit) else df
 
 
-def _literal_map(pairs: list[tuple]) -> Column:
-    """A literal MAP column from (key, value) pairs, where value is a Column or a literal."""
-    return F.create_map(*[x for k, v in pairs for x in (F.lit(k), v if isinstance(v, Column) else F.lit(v))])
+def _literal_map(entries: dict, value_type: str) -> Column:
+    """A constant MAP<string, value_type> column built from one JSON literal.
+
+    ``from_json`` of a literal is folded into a literal map by the optimizer, and building it takes
+    a handful of calls however many entries the map has.
+    """
+    return F.from_json(F.lit(json.dumps(entries)), f"map<string, {value_type}>")
 
 
 @dataclass
@@ -117,24 +122,14 @@ class Geography:
         spelling, or the raw value when no alias applies), ``<prefix>_alpha2``,
         ``<prefix>_continent`` and ``<prefix>_known``. Row count is preserved."""
         if self.literal:
-            entry = F.try_element_at(
-                _literal_map(
-                    [
-                        (raw, F.struct(F.lit(c).alias("c"), F.lit(a).alias("a"), F.lit(k).cast("string").alias("k"), F.lit(kn).alias("n")))
-                        for raw, c, a, k, kn in self._resolver_rows
-                    ]
-                )
-                if self._resolver_rows
-                else F.create_map().cast("map<string, struct<c:string,a:string,k:string,n:boolean>>"),
-                F.col(raw_col),
-            )
-            return (
-                df.withColumn(f"_{prefix}_r", entry)
-                .withColumn(f"{prefix}_alpha2", F.col(f"_{prefix}_r.a"))
-                .withColumn(f"{prefix}_continent", F.col(f"_{prefix}_r.k"))
-                .withColumn(f"{prefix}_name", F.coalesce(F.col(f"_{prefix}_r.c"), F.col(raw_col)))
-                .withColumn(f"{prefix}_known", F.coalesce(F.col(f"_{prefix}_r.n"), F.lit(False)))
-                .drop(f"_{prefix}_r")
+            entries = {raw: {"c": c, "a": a, "k": k, "n": kn} for raw, c, a, k, kn in self._resolver_rows}
+            r = F.try_element_at(_literal_map(entries, "struct<c:string,a:string,k:string,n:boolean>"), F.col(raw_col))
+            return df.select(
+                "*",
+                r["a"].alias(f"{prefix}_alpha2"),
+                r["k"].alias(f"{prefix}_continent"),
+                F.coalesce(r["c"], F.col(raw_col)).alias(f"{prefix}_name"),
+                F.coalesce(r["n"], F.lit(False)).alias(f"{prefix}_known"),
             )
         r = self.resolver().select(
             F.col("raw").alias(f"_{prefix}_raw"),
@@ -172,7 +167,8 @@ class Geography:
         if self.literal:
             found = [
                 F.try_element_at(
-                    _literal_map([(p, c) for p, c in self._mark_rows if len(p) == n]), F.substring(F.col(reg_col), 1, n)
+                    _literal_map({p: c for p, c in self._mark_rows if len(p) == n}, "string"),
+                    F.substring(F.col(reg_col), 1, n),
                 )
                 for n in lengths
             ]

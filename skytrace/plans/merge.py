@@ -1,11 +1,16 @@
 """Keyed tables maintained by merging batches: newer positions replace older ones.
 
-A ``KeyedTable`` keeps one row per key as numbered, immutable versions under one shared folder
-(``version=000001``, ``version=000002`` ...). Merging a batch unions the current version with the
-batch's rows, reduces per key with commutative, idempotent aggregates (``max`` over an ordering
-struct, ``min``, set union), and writes the next version atomically (staging folder, then rename). Readers
-always see a complete version, the written version cuts lineage, and re-applying a batch, for example
-after a failure between the write and the caller's bookkeeping, yields the same table.
+A ``KeyedTable`` keeps one row per key under one shared folder, as a log-structured set of
+immutable parts: a *base* (the table as of some point) and the *deltas* merged after it. Merging a
+batch writes the batch, reduced per key, as a new delta, so its cost grows with the batch and not
+with the table. Readers union the base with the later deltas and reduce per key with the table's
+combine function. Every few deltas a compaction writes that reduction as a new base.
+
+Combine functions are commutative and idempotent (``max`` over an ordering struct, ``min``, set
+union), so the order of parts does not matter and re-applying a batch, for example after a failure
+between the write and the caller's bookkeeping, leaves the table unchanged. Parts are written to a
+staging folder and renamed into place, so readers always see whole parts, and every part is a
+written table that cuts lineage.
 """
 
 from __future__ import annotations
@@ -21,44 +26,77 @@ from skytrace.operators.feed import utc_date
 from skytrace.schemas import POSITION_COLUMNS
 from skytrace.sources.snapshots import _Files
 
-_PREFIX = "version="
+_BASE, _DELTA = "base-", "delta-"
 
 
 class KeyedTable:
-    """One row per key, stored as numbered immutable versions in ``path``."""
+    """One row per key, stored as a base and later deltas in ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], compact_every: int = 8
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.combine = combine
+        self.compact_every = compact_every
         self._files = _Files(spark)
 
-    def versions(self) -> list[int]:
-        return sorted(int(n[len(_PREFIX):]) for n in self._files.list_names(self.path) if n.startswith(_PREFIX))
+    def _parts(self) -> list[tuple[int, str]]:
+        out = []
+        for name in self._files.list_names(self.path):
+            for kind in (_BASE, _DELTA):
+                if name.startswith(kind):
+                    out.append((int(name[len(kind):]), kind))
+        return sorted(out)
 
-    def _version_path(self, n: int) -> str:
-        return f"{self.path}/{_PREFIX}{n:06d}"
+    def _part_path(self, n: int, kind: str) -> str:
+        return f"{self.path}/{kind}{n:06d}"
 
-    def current(self) -> DataFrame | None:
-        v = self.versions()
-        return self.spark.read.parquet(self._version_path(v[-1])) if v else None
+    def _live(self) -> list[tuple[int, str]]:
+        """The newest base and the deltas written after it."""
+        parts = self._parts()
+        bases = [n for n, k in parts if k == _BASE]
+        start = bases[-1] if bases else 0
+        return [(n, k) for n, k in parts if (k == _BASE and n == start) or (k == _DELTA and n > start)]
 
-    def merge(self, batch_state: DataFrame) -> int:
-        """Merge rows already shaped like the table's rows; returns the new version number."""
-        cur = self.current()
-        merged = self.combine(batch_state if cur is None else cur.unionByName(batch_state))
-        v = self.versions()
-        nxt = (v[-1] if v else 0) + 1
+    def current(self) -> DataFrame | None:
+        live = self._live()
+        if not live:
+            return None
+        frames = [self.spark.read.parquet(self._part_path(n, k)) for n, k in live]
+        if len(frames) == 1:
+            return frames[0]
+        union = frames[0]
+        for f in frames[1:]:
+            union = union.unionByName(f)
+        return self.combine(union)
+
+    def _commit(self, df: DataFrame, n: int, kind: str) -> None:
         staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
         try:
-            merged.write.parquet(staging)
-            if not self._files.rename(staging, self._version_path(nxt)):
-                raise RuntimeError(f"another writer committed version {nxt} of {self.path}")
+            df.write.parquet(staging)
+            if not self._files.rename(staging, self._part_path(n, kind)):
+                raise RuntimeError(f"another writer committed part {n} of {self.path}")
         finally:
             if self._files.exists(staging):
                 self._files.delete(staging)
+
+    def merge(self, batch_state: DataFrame) -> int:
+        """Merge rows already shaped like the table's rows; returns the new part number."""
+        parts = self._parts()
+        nxt = (parts[-1][0] if parts else 0) + 1
+        self._commit(self.combine(batch_state), nxt, _DELTA)
+        if sum(1 for _, k in self._live() if k == _DELTA) >= self.compact_every:
+            self.compact()
         return nxt
 
+    def compact(self) -> None:
+        """Write the reduction of the live parts as a new base."""
+        cur = self.current()
+        if cur is not None:
+            parts = self._parts()
+            self._commit(cur, parts[-1][0] + 1, _BASE)
+
 
 # --- the current-flights table ------------------------------------------------------------------
 

@@ -68,3 +68,18 @@ def test_backfill_resumes_without_rewriting(spark, work_dir):
     assert set(ids_first) <= set(ids_all) and len(ids_all) == len(set(ids_all)) == len(rows)
     again = backfill.backfill_snapshots(spark, t, work_dir, days_per_run=3)
     assert sorted(again.collect()) == sorted(rows)
+
+
+def test_keyed_table_compaction_and_replay_keep_the_same_rows(spark, work_dir):
+    folder = data_dir("sf0.001")
+    pos = read_positions(spark, folder)
+    days = sorted(r[0] for r in pos.select(F.to_date("received_at").alias("d")).distinct().collect())
+    table = merge.KeyedTable(spark, f"{work_dir}/k", merge.combine_current_flights, compact_every=2)
+    for day in days:
+        batch = merge.current_flights_state(pos.where(F.to_date("received_at") == F.lit(day)))
+        table.merge(batch)
+        table.merge(batch)
+    once = merge.current_flights_view(merge.combine_current_flights(merge.current_flights_state(pos)))
+    got = merge.current_flights_view(table.current())
+    assert got.exceptAll(once).isEmpty() and once.exceptAll(got).isEmpty()
+    assert any(n.startswith("base-") for n in S._Files(spark).list_names(f"{work_dir}/k"))

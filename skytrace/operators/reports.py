@@ -24,11 +24,17 @@ def _ranked(df: DataFrame, by: Sequence[str], partition: Sequence[str], order: S
     return df.withColumn(name, F.row_number().over(w))
 
 
-def most_active_airline(enriched: DataFrame, airlines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _top(df: DataFrame, limit: int | None) -> DataFrame:
+    """The first ``limit`` rows of an ordered ranking (a preview of its head), or all of it."""
+    return df if limit is None else df.limit(limit)
+
+
+def most_active_airline(enriched: DataFrame, airlines: DataFrame, by: Sequence[str] = (), limit: int | None = None) -> DataFrame:
     """Flights per airline code with the directory name, whole ranking, most flights first.
 
     'N/A' codes are dropped. Each count pairs with every directory row carrying its code, so a
     shared code yields one row per airline, each with the full count; unknown codes drop out.
+    ``limit`` keeps only the head of the ranking (for example 5 rows for a preview).
     """
     counts = (
         enriched.where(F.col("airline_iata") != "N/A")
@@ -36,10 +42,11 @@ def most_active_airline(enriched: DataFrame, airlines: DataFrame, by: Sequence[s
         .agg(F.count(F.lit(1)).alias("number_of_flights"))
     )
     names = broadcast_if_small(airlines.select("Code", "Name"))
-    return (
+    return _top(
         counts.join(names, counts["airline_iata"] == names["Code"], "inner")
         .select(*by, "Name", "number_of_flights")
-        .orderBy(*by, F.desc("number_of_flights"), F.asc("Name"))
+        .orderBy(*by, F.desc("number_of_flights"), F.asc("Name")),
+        limit,
     )
 
 
@@ -95,13 +102,16 @@ def average_flight_duration_per_continent(enriched: DataFrame, by: Sequence[str]
     )
 
 
-def most_active_aircraft_manufacturer(enriched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Flights per manufacturer ('N/A' excluded), whole ranking, ties by manufacturer."""
-    return (
+def most_active_aircraft_manufacturer(enriched: DataFrame, by: Sequence[str] = (), limit: int | None = None) -> DataFrame:
+    """Flights per manufacturer ('N/A' excluded), whole ranking, ties by manufacturer.
+
+    ``limit`` keeps only the head of the ranking."""
+    return _top(
         enriched.where(F.col("aircraft_manufacturer") != "N/A")
         .groupBy(*by, "aircraft_manufacturer")
         .agg(F.count(F.lit(1)).alias("number_of_flights"))
-        .orderBy(*by, F.desc("number_of_flights"), F.asc("aircraft_manufacturer"))
+        .orderBy(*by, F.desc("number_of_flights"), F.asc("aircraft_manufacturer")),
+        limit,
     )
 
 
@@ -137,19 +147,23 @@ def airport_traffic(enriched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def airport_with_max_diff_departure_arrival(
-    enriched: DataFrame, airports: DataFrame, by: Sequence[str] = (), include_arrival_only: bool = False
+    enriched: DataFrame,
+    airports: DataFrame,
+    by: Sequence[str] = (),
+    include_arrival_only: bool = False,
+    limit: int | None = None,
 ) -> DataFrame:
     """Per airport: departures, arrivals and their absolute difference, largest difference first.
 
     Codes are paired with every directory row of that iata; codes absent from the directory drop.
     By default only codes with departures are kept; ``include_arrival_only`` keeps arrival-only
-    codes too.
+    codes too. ``limit`` keeps only the head of the ranking.
     """
     traffic = airport_traffic(enriched, by)
     if not include_arrival_only:
         traffic = traffic.where(F.col("departures") > 0)
     names = broadcast_if_small(airports.select("iata", "name"))
-    return (
+    return _top(
         traffic.join(names, traffic["code"] == names["iata"], "inner")
         .select(
             *by,
@@ -158,7 +172,8 @@ def airport_with_max_diff_departure_arrival(
             "arrivals",
             F.abs(F.col("departures") - F.col("arrivals")).alias("diff"),
         )
-        .orderBy(*by, F.desc("diff"), F.asc_nulls_last("name"))
+        .orderBy(*by, F.desc("diff"), F.asc_nulls_last("name")),
+        limit,
     )
 
 

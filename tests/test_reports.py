@@ -105,3 +105,11 @@ def test_empty_input_gives_empty_reports(spark):
     empty = _enriched(spark).limit(0)
     for name, df in reports.seven_reports(empty, airlines, airports).items():
         assert df.count() == 0, name
+
+
+def test_ranking_previews_keep_the_head(spark):
+    airlines, airports = _dirs(spark)
+    e = _enriched(spark)
+    assert _rows(reports.most_active_airline(e, airlines, limit=2)) == [("Alpha", 4), ("Lima", 3)]
+    assert _rows(reports.most_active_aircraft_manufacturer(e, limit=1)) == [("Airbus", 3)]
+    assert _rows(reports.airport_with_max_diff_departure_arrival(e, airports, limit=1)) == [("Paris", 5, 2, 3)]

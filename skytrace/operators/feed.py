@@ -283,13 +283,3 @@ def position_speed_anomalies(positions: DataFrame, threshold: float = 4.0) -> Da
         .select("flight_id", "snapshot_ts", "aircraft_code", "ground_speed", z.alias("z"))
         .where(F.abs(F.col("z")) > threshold)
     )
-
-
-def late_rows(positions: DataFrame, allowed_lateness_seconds: int = 6 * 3600) -> DataFrame:
-    """Distinct feed rows that landed more than the allowed lateness after their snapshot."""
-    exact = _micros(F.col("received_at")) - _micros(F.col("snapshot_ts"))
-    return (
-        positions.where(exact > F.lit(allowed_lateness_seconds * 1_000_000))
-        .dropDuplicates()
-        .select("flight_id", "snapshot_ts", "received_at", delay_seconds(F.col("received_at"), F.col("snapshot_ts")).alias("delay_seconds"))
-    )

@@ -65,7 +65,15 @@ def latest_position_per_flight(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_positions(spark: SparkSession, root: str) -> DataFrame:
-    return details.dedupe_positions(tables.read_positions(spark, root))
+    """Publish the de-duplicated feed as a clean snapshot in a fresh store; returns it as written."""
+    from skytrace.plans import etl
+    from skytrace.session import run_timestamp
+    from skytrace.sources import snapshots
+
+    store, run_ts = _store(spark, "store"), run_timestamp()
+    rows = details.dedupe_positions(tables.read_positions(spark, root))
+    snapshots.write_snapshot(rows, store, etl.CLEAN, "Flights_deduplicated", run_ts)
+    return snapshots.read_snapshot(spark, store, etl.CLEAN, "Flights_deduplicated", run_ts)
 
 
 def attach_flight_details(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +89,17 @@ def detect_type_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_payloads(spark: SparkSession, root: str) -> DataFrame:
-    return details.quarantine_bad_payloads(tables.read_positions(spark, root), tables.read_details(spark, root))
+    """Write the unusable successful fetches to a reject table in a fresh store; returns it as written.
+
+    Enrichment never sees them: it only attaches usable payloads of known flights."""
+    from skytrace.plans import etl
+    from skytrace.session import run_timestamp
+    from skytrace.sources import snapshots
+
+    store, run_ts = _store(spark, "store"), run_timestamp()
+    rejected = details.quarantine_bad_payloads(tables.read_positions(spark, root), tables.read_details(spark, root))
+    snapshots.write_snapshot(rejected, store, etl.REJECTS, "Quarantined_payloads", run_ts)
+    return snapshots.read_snapshot(spark, store, etl.REJECTS, "Quarantined_payloads", run_ts)
 
 
 def fetch_retry_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -121,7 +139,18 @@ def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_flights(spark: SparkSession, root: str) -> DataFrame:
-    return _enriched(spark, root)
+    """Enrich all attached flights into the enhanced zone of a fresh store, after setting the
+    unusable payloads aside in the rejects zone; returns the enhanced table as written."""
+    from skytrace.plans import etl
+    from skytrace.schemas import ENRICHED
+    from skytrace.session import run_timestamp
+    from skytrace.sources import snapshots
+
+    store, run_ts = _store(spark, "store"), run_timestamp()
+    positions, fetches = tables.read_positions(spark, root), tables.read_details(spark, root)
+    snapshots.write_snapshot(details.quarantine_bad_payloads(positions, fetches), store, etl.REJECTS, "Quarantined_payloads", run_ts)
+    snapshots.write_snapshot(_enriched(spark, root), store, etl.ENHANCED, "Flights_detailed", run_ts)
+    return snapshots.read_snapshot(spark, store, etl.ENHANCED, "Flights_detailed", run_ts, schema=ENRICHED)
 
 
 def route_distance(spark: SparkSession, root: str) -> DataFrame:
@@ -176,7 +205,14 @@ def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_positions(spark: SparkSession, root: str) -> DataFrame:
-    return feed.quarantine_bad_positions(tables.read_positions(spark, root))
+    """Write the quarantine and clean position tables to a fresh store; returns the quarantine."""
+    from skytrace.plans import etl
+    from skytrace.session import run_timestamp
+    from skytrace.sources import snapshots
+
+    store, run_ts = _store(spark, "store"), run_timestamp()
+    etl.publish_position_quality(tables.read_positions(spark, root), store, run_ts)
+    return snapshots.read_snapshot(spark, store, etl.REJECTS, "Quarantined_positions", run_ts)
 
 
 def late_position_report(spark: SparkSession, root: str) -> DataFrame:

@@ -28,12 +28,6 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/skytrace/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext.setCheckpointDir`` at the shared folder if it has not been set."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/rdd")
-
-
 def run_timestamp(now: datetime | None = None) -> datetime:
     """One UTC run timestamp, truncated to whole seconds, for every write of a run."""
     now = now or datetime.now(UTC)

@@ -83,3 +83,19 @@ def test_keyed_table_compaction_and_replay_keep_the_same_rows(spark, work_dir):
     got = merge.current_flights_view(table.current())
     assert got.exceptAll(once).isEmpty() and once.exceptAll(got).isEmpty()
     assert any(n.startswith("base-") for n in S._Files(spark).list_names(f"{work_dir}/k"))
+
+
+def test_position_quality_split_covers_every_distinct_row_once(spark, work_dir):
+    from skytrace.schemas import POSITION_COLUMNS
+
+    pos = read_positions(spark, data_dir("odd"))
+    written = etl.publish_position_quality(pos, work_dir, R1)
+    assert [(w.zone, w.dataset) for w in written] == [("rejects", "Quarantined_positions"), ("clean", "Flights_valid")]
+    bad = S.read_snapshot(spark, work_dir, "rejects", "Quarantined_positions", R1)
+    good = S.read_snapshot(spark, work_dir, "clean", "Flights_valid", R1)
+    distinct = pos.select(*POSITION_COLUMNS).distinct()
+    assert bad.count() + good.count() == distinct.count()
+    assert good.exceptAll(distinct).isEmpty()
+    assert set(r.reason for r in bad.select("reason").distinct().collect()) <= {
+        "missing_coordinates", "latitude_out_of_range", "longitude_out_of_range", "null_island"
+    }

@@ -50,10 +50,12 @@ def scan_flights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_airports(spark: SparkSession, root: str) -> DataFrame:
+    """The airport directory: every row and repeat, all seven fields as stored text."""
     return tables.scan_airports(spark, root)
 
 
 def scan_airlines(spark: SparkSession, root: str) -> DataFrame:
+    """The airline directory as landed, shared, empty and missing codes kept."""
     return tables.scan_airlines(spark, root)
 
 
@@ -61,6 +63,7 @@ def scan_airlines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_position_per_flight(spark: SparkSession, root: str) -> DataFrame:
+    """Each flight's newest position (greatest snapshot_ts, then received_at)."""
     return details.latest_positions(tables.read_positions(spark, root))
 
 
@@ -77,14 +80,17 @@ def dedupe_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attach_flight_details(spark: SparkSession, root: str) -> DataFrame:
+    """Each flight's latest position with its newest usable detail payload."""
     return _attached(spark, root)
 
 
 def flights_without_details(spark: SparkSession, root: str) -> DataFrame:
+    """Flights with no usable payload, with their fetch count and last status."""
     return details.flights_without_details(tables.read_positions(spark, root), tables.read_details(spark, root))
 
 
 def detect_type_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Top-level payload keys seen with more than one JSON kind."""
     return details.detect_type_drift(_attached(spark, root))
 
 
@@ -103,6 +109,7 @@ def quarantine_bad_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fetch_retry_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Flights per number of failed fetches before their first success."""
     return details.fetch_retry_summary(tables.read_details(spark, root))
 
 
@@ -110,30 +117,37 @@ def fetch_retry_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def aircraft_manufacturer(spark: SparkSession, root: str) -> DataFrame:
+    """Each attached flight's aircraft model and manufacturer."""
     return enrich.aircraft_manufacturer(_attached(spark, root))
 
 
 def correct_country_name(spark: SparkSession, root: str) -> DataFrame:
+    """Each attached flight's end country names with raw spellings corrected."""
     return enrich.correct_country_name(_attached(spark, root), _geo(spark, root))
 
 
 def country_to_continent(spark: SparkSession, root: str) -> DataFrame:
+    """Each attached flight's origin and destination continent labels."""
     return enrich.country_to_continent(_attached(spark, root), _geo(spark, root))
 
 
 def flight_duration(spark: SparkSession, root: str) -> DataFrame:
+    """Each attached flight's scheduled departure, arrival and duration."""
     return enrich.flight_duration(_attached(spark, root))
 
 
 def registration_country(spark: SparkSession, root: str) -> DataFrame:
+    """Each attached flight's registration and its country of registration."""
     return enrich.registration_country(_attached(spark, root), _geo(spark, root))
 
 
 def project_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty-column enriched record of every attached flight."""
     return enrich.project_enriched(_attached(spark, root), _geo(spark, root))
 
 
 def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched flights kept by the completeness filter, with the checked columns."""
     kept = enrich.drop_incomplete(enrich.project_enriched(_attached(spark, root), _geo(spark, root)))
     return kept.select("id", *enrich.REQUIRED_COLUMNS)
 
@@ -154,18 +168,22 @@ def enrich_flights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Great-circle distance between each attached flight's airports."""
     return enrich.route_distance(_attached(spark, root))
 
 
 def departure_delay_per_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Mean departure delay and late share per airline code."""
     return enrich.departure_delay_per_airline(_attached(spark, root))
 
 
 def explode_flight_trails(spark: SparkSession, root: str) -> DataFrame:
+    """One row per trail point of each attached flight's payload."""
     return enrich.explode_flight_trails(_attached(spark, root))
 
 
 def trail_distance_flown(spark: SparkSession, root: str) -> DataFrame:
+    """Trail points and distance flown along the trail per attached flight."""
     return enrich.trail_distance_flown(_attached(spark, root))
 
 
@@ -173,34 +191,42 @@ def trail_distance_flown(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nonstandard_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Corrected country names the country table cannot resolve."""
     return audits.nonstandard_countries(_attached(spark, root), _geo(spark, root))
 
 
 def countries_missing_continent(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched flight ends without a continent, per end and country."""
     return audits.countries_missing_continent(_enriched(spark, root))
 
 
 def country_code_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Flight ends whose payload country code disagrees with the named country."""
     return audits.country_code_mismatch(_attached(spark, root), _geo(spark, root))
 
 
 def airport_directory_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Missing or repeated codes, bad coordinates and unknown countries in airports."""
     return audits.airport_directory_audit(tables.scan_airports(spark, root), _geo(spark, root))
 
 
 def airline_code_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Airline codes carried by more than one directory row."""
     return audits.airline_code_conflicts(tables.scan_airlines(spark, root))
 
 
 def unknown_airport_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Feed airport codes absent from the airport directory."""
     return feed.unknown_airport_codes(tables.read_positions(spark, root), tables.scan_airports(spark, root))
 
 
 def unresolved_registrations(spark: SparkSession, root: str) -> DataFrame:
+    """Feed registrations that no nationality mark prefixes."""
     return feed.unresolved_registrations(tables.read_positions(spark, root), _geo(spark, root))
 
 
 def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs, empty strings and 'N/A' sentinels per feed column."""
     return feed.column_null_profile(tables.read_positions(spark, root))
 
 
@@ -216,6 +242,7 @@ def quarantine_bad_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_position_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot: distinct rows, rows landing over an hour late, worst delay."""
     return feed.late_position_report(tables.read_positions(spark, root))
 
 
@@ -223,34 +250,42 @@ def late_position_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def most_active_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Airlines ranked by enriched flights, with their directory names."""
     return reports.most_active_airline(_enriched(spark, root), tables.scan_airlines(spark, root))
 
 
 def top_regional_airline_per_continent(spark: SparkSession, root: str) -> DataFrame:
+    """Per continent, the airline with most flights within it."""
     return reports.top_regional_airline_per_continent(_enriched(spark, root))
 
 
 def longest_ongoing_flight(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched flight with the longest scheduled duration."""
     return reports.longest_ongoing_flight(_enriched(spark, root), tables.scan_airlines(spark, root))
 
 
 def average_flight_duration_per_continent(spark: SparkSession, root: str) -> DataFrame:
+    """Mean positive duration of flights within each continent."""
     return reports.average_flight_duration_per_continent(_enriched(spark, root))
 
 
 def most_active_aircraft_manufacturer(spark: SparkSession, root: str) -> DataFrame:
+    """Manufacturers ranked by enriched flights."""
     return reports.most_active_aircraft_manufacturer(_enriched(spark, root))
 
 
 def top3_aircrafts_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """The three most flown models per registration country."""
     return reports.top3_aircrafts_per_country(_enriched(spark, root))
 
 
 def airport_with_max_diff_departure_arrival(spark: SparkSession, root: str) -> DataFrame:
+    """Airports by absolute difference of departures and arrivals."""
     return reports.airport_with_max_diff_departure_arrival(_enriched(spark, root), tables.scan_airports(spark, root))
 
 
 def airport_balance_with_arrival_only(spark: SparkSession, root: str) -> DataFrame:
+    """The airport balance, keeping arrival-only airports too."""
     return reports.airport_balance_with_arrival_only(_enriched(spark, root), tables.scan_airports(spark, root))
 
 
@@ -258,38 +293,47 @@ def airport_balance_with_arrival_only(spark: SparkSession, root: str) -> DataFra
 
 
 def busiest_routes(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty routes with the most enriched flights."""
     return reports.busiest_routes(_enriched(spark, root))
 
 
 def continent_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched flights by origin and destination continent."""
     return reports.continent_flow_matrix(_enriched(spark, root))
 
 
 def domestic_share_per_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Per airline code, flights within one country and their share."""
     return reports.domestic_share_per_airline(_enriched(spark, root))
 
 
 def departure_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled departures per origin airport and UTC hour."""
     return reports.departure_hour_profile(_enriched(spark, root))
 
 
 def longest_flight_by_distance(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched flight with the longest great-circle route."""
     return reports.longest_flight_by_distance(enrich.enriched_with_distance(_attached(spark, root), _geo(spark, root)))
 
 
 def duration_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares fit of scheduled duration on route distance."""
     return reports.duration_regression(enrich.enriched_with_distance(_attached(spark, root), _geo(spark, root)))
 
 
 def approx_duration_quantiles_per_continent(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of regional durations."""
     return reports.approx_duration_quantiles_per_continent(_enriched(spark, root))
 
 
 def heavy_hitter_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Routes carrying at least one percent of enriched flights."""
     return reports.heavy_hitter_routes(_enriched(spark, root))
 
 
 def stratified_flight_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible ten-percent sample of enriched flights per continent."""
     return reports.stratified_flight_sample(_enriched(spark, root))
 
 
@@ -297,30 +341,37 @@ def stratified_flight_sample(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fleet_size_per_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct aircraft and flights per airline code in the feed."""
     return feed.fleet_size_per_airline(tables.read_positions(spark, root))
 
 
 def approx_distinct_aircraft_per_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct aircraft per airline code."""
     return feed.approx_distinct_aircraft_per_airline(tables.read_positions(spark, root))
 
 
 def aircraft_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    """Per tail number: flights, airborne snapshots, first and last seen."""
     return feed.aircraft_utilisation(tables.read_positions(spark, root))
 
 
 def airline_activity_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct flights per UTC day and airline code."""
     return feed.airline_activity_by_day(tables.read_positions(spark, root))
 
 
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot: flights visible, appeared and disappeared."""
     return feed.snapshot_diff(tables.read_positions(spark, root))
 
 
 def flight_lifespans(spark: SparkSession, root: str) -> DataFrame:
+    """Per flight: first and last sighting, snapshots, minutes and gaps."""
     return feed.flight_lifespans(tables.read_positions(spark, root))
 
 
 def position_speed_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Airborne positions with extreme ground speed for their type."""
     return feed.position_speed_anomalies(tables.read_positions(spark, root))
 
 
@@ -328,18 +379,21 @@ def position_speed_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_graph_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected networks of airports joined by flown routes."""
     from skytrace.operators import graph
 
     return graph.connected_components(graph.route_edges(_enriched(spark, root)))
 
 
 def airport_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of airports in the route network weighted by flights."""
     from skytrace.operators import graph
 
     return graph.pagerank(graph.route_edges(_enriched(spark, root)))
 
 
 def min_hops_from_hub(spark: SparkSession, root: str) -> DataFrame:
+    """Fewest legs from the busiest departure airport to each airport."""
     from skytrace.operators import graph
 
     return graph.min_hops_from_hub(graph.route_edges(_enriched(spark, root)))

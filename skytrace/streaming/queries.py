@@ -21,18 +21,21 @@ def _run(query) -> None:
 
 
 def stream_ingest_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Land the position feed as a stream without duplicate deliveries."""
     paths = jobs.StreamPaths.under(new_work_folder(spark, "stream-ingest"))
     _run(jobs.ingest_positions(spark, root, paths))
     return jobs.ingested_positions(spark, paths)
 
 
 def stream_late_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct position rows that landed beyond six hours of lateness."""
     paths = jobs.StreamPaths.under(new_work_folder(spark, "stream-late"))
     _run(jobs.late_rows(spark, root, paths))
     return jobs.late_rows_result(spark, paths)
 
 
 def stream_airline_counts_windowed(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct flights per hourly window and airline code, from the stream."""
     folder = new_work_folder(spark, "stream-airlines")
     paths = jobs.StreamPaths.under(f"{folder}/records")
     _run(jobs.airline_counts_windowed(spark, root, paths))
@@ -41,6 +44,7 @@ def stream_airline_counts_windowed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_airport_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct airborne flights per hourly window and origin airport."""
     folder = new_work_folder(spark, "stream-airports")
     paths = jobs.StreamPaths.under(f"{folder}/records")
     _run(jobs.airport_traffic(spark, root, paths))
@@ -49,18 +53,21 @@ def stream_airport_traffic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_fetch_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Detail fetches and flights per fifteen-minute window and HTTP status."""
     paths = jobs.StreamPaths.under(new_work_folder(spark, "stream-fetches"))
     _run(jobs.fetch_monitor(spark, root, paths))
     return jobs.fetch_monitor_result(spark, paths)
 
 
 def stream_latest_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each flight's newest position, kept up to date as rows land."""
     folder = new_work_folder(spark, "stream-latest")
     _run(jobs.latest_state(spark, root, f"{folder}/table", f"{folder}/checkpoint"))
     return jobs.latest_state_result(spark, f"{folder}/table")
 
 
 def stream_enrich_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched flights maintained continuously from both streams."""
     streams = jobs.EnrichmentStreams(spark, root, new_work_folder(spark, "stream-enrich"), _geo(spark, root))
     _run(streams.start())
     return streams.result()

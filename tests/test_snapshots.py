@@ -80,3 +80,14 @@ def test_read_day_csv_types_rows_by_schema(spark, work_dir):
     assert day.count() == 4
     assert dict(day.dtypes)["number_of_flights"] == "bigint"
     assert day.where(F.col("snapshot_date") != F.lit("2026-03-09").cast("date")).count() == 0
+
+
+def test_failed_write_leaves_no_snapshot(spark, work_dir):
+    # A cast that fails at run time under ANSI mode makes the write job fail part-way.
+    rows = spark.range(1000).select(F.when(F.col("id") == 999, F.lit("x")).otherwise(F.col("id").cast("string")).cast("int").alias("v"))
+    with pytest.raises(Exception):
+        S.write_snapshot(rows, work_dir, "ingest", "Broken", R1)
+    assert not S.snapshot_exists(spark, work_dir, "ingest", "Broken", R1)
+    assert S._Files(spark).list_names(f"{work_dir}/ingest/Broken/_staging") == []
+    with pytest.raises(FileNotFoundError):
+        S.read_snapshot(spark, work_dir, "ingest", "Broken", R1)

@@ -99,3 +99,15 @@ def test_position_quality_split_covers_every_distinct_row_once(spark, work_dir):
     assert set(r.reason for r in bad.select("reason").distinct().collect()) <= {
         "missing_coordinates", "latitude_out_of_range", "longitude_out_of_range", "null_island"
     }
+
+
+def test_run_etl_after_a_stop_writes_only_missing_datasets(spark, work_dir):
+    folder = data_dir("sf0.001")
+    t = FlightTables.load(spark, folder)
+    s = queries.busiest_snapshot_time(spark, folder)
+    etl.ingest_snapshot(spark, t, s, work_dir, R1)
+    landed = S.read_snapshot(spark, work_dir, "ingest", "Flights_detailed", R1).inputFiles()
+    written = etl.run_etl(spark, t, s, work_dir, R1)
+    assert len(written) == 12
+    assert S.read_snapshot(spark, work_dir, "ingest", "Flights_detailed", R1).inputFiles() == landed
+    assert S.list_snapshot_ids(spark, work_dir, "enhanced", "Flights_detailed") == ["20260309060000"]

@@ -19,7 +19,7 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
 
 def tail_number(registration: Column) -> Column:
     """Normalised tail number: surrounding white space removed, letters upper-cased; '' becomes NULL."""
-    t = F.upper(F.regexp_replace(registration, r"^\s+|\s+$", ""))
+    t = F.upper(F.regexp_replace(registration, r"(?U)^\s+|\s+\z", ""))
     return F.when(t != "", t)
 
 

@@ -16,10 +16,13 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 def parse_object(text: Column) -> Column:
     """Parse JSON text into a VARIANT, or NULL when it is not a valid JSON object.
 
-    ``try_parse_json`` is NULL for invalid JSON; valid JSON whose first non-blank character is
-    ``{`` is an object. One parse per call.
+    The parser stops after the first value and ignores what follows. So the text is parsed as a
+    field of an enclosing object, where anything after its own object makes the whole invalid. One
+    parse per call.
     """
-    return F.when(text.rlike(r"^[ \t\n\r]*\{"), F.try_parse_json(text))
+    whole = text.rlike(r"\A[ \t\n\r]*\{") & text.rlike(r"\}[ \t\n\r]*\z")
+    enclosed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(whole, F.variant_get(enclosed, "$.v", "variant"))
 
 
 def is_json_object(text: Column) -> Column:

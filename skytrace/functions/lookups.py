@@ -1,14 +1,12 @@
 """Lookup tables that enrichment joins against, and the size check that guards every broadcast.
 
 The geography tables (countries, spelling aliases, registration marks) are caller-supplied
-DataFrames. They are small directories, but how they are applied depends on their checked size:
-literal map lookups for small ones, broadcast joins for medium ones and ordinary shuffle joins
-beyond that.
+DataFrames. They are small directories and applied as broadcast joins after a check of their size,
+or as ordinary shuffle joins beyond it.
 """
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,8 +25,6 @@ CONTINENT_LABELS = {
 
 # Largest lookup table that is shipped to every task as a broadcast.
 BROADCAST_MAX_ROWS = 200_000
-# Largest lookup table that is embedded in the plan as a literal map (a few hundred KB at most).
-LITERAL_MAX_ROWS = 5_000
 
 
 def continent_label(code: Column) -> Column:
@@ -51,30 +47,18 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_MAX_ROWS) -> DataFr
     return F.broadcast(df) if row_count_at_most(df, limit) else df
 
 
-def _literal_map(entries: dict, value_type: str) -> Column:
-    """A constant MAP<string, value_type> column built from one JSON literal.
-
-    ``from_json`` of a literal is folded into a literal map by the optimizer, and building it takes
-    a handful of calls however many entries the map has.
-    """
-    return F.from_json(F.lit(json.dumps(entries)), f"map<string, {value_type}>")
-
-
 @dataclass
 class Geography:
     """The country, alias and registration-mark directories, with their sizes checked once.
 
-    Directories within ``LITERAL_MAX_ROWS`` are applied as literal map lookups: the resolver table is
-    built once with DataFrame joins, collected (it is bounded by the directory size) and embedded in
-    the plan, so enrichment adds no join, broadcast or extra job. Larger directories are applied with
-    broadcast joins when within ``BROADCAST_MAX_ROWS``, and with shuffle joins beyond that.
+    Directories within ``BROADCAST_MAX_ROWS`` are applied with broadcast joins, larger ones with
+    shuffle joins.
     """
 
     countries: DataFrame
     country_aliases: DataFrame
     registration_marks: DataFrame
     small: bool = True
-    literal: bool = False
 
     @classmethod
     def of(cls, countries: DataFrame, country_aliases: DataFrame, registration_marks: DataFrame) -> "Geography":
@@ -82,11 +66,7 @@ class Geography:
             registration_marks.select(F.lit(2).alias("t"))
         ).groupBy("t").count().collect()
         largest = max([r["count"] for r in sizes], default=0)
-        geo = cls(countries, country_aliases, registration_marks, largest <= BROADCAST_MAX_ROWS // 2, largest <= LITERAL_MAX_ROWS)
-        if geo.literal:
-            geo._resolver_rows = [tuple(r) for r in geo.resolver().collect()]
-            geo._mark_rows = [(r["prefix"], r["country"]) for r in registration_marks.where(F.length("prefix") > 0).collect()]
-        return geo
+        return cls(countries, country_aliases, registration_marks, largest <= BROADCAST_MAX_ROWS // 2)
 
     def _hint(self, df: DataFrame) -> DataFrame:
         return F.broadcast(df) if self.small else df
@@ -121,16 +101,6 @@ class Geography:
         """Resolve the raw country spelling in ``raw_col``; adds ``<prefix>_name`` (the corrected
         spelling, or the raw value when no alias applies), ``<prefix>_alpha2``,
         ``<prefix>_continent`` and ``<prefix>_known``. Row count is preserved."""
-        if self.literal:
-            entries = {raw: {"c": c, "a": a, "k": k, "n": kn} for raw, c, a, k, kn in self._resolver_rows}
-            r = F.try_element_at(_literal_map(entries, "struct<c:string,a:string,k:string,n:boolean>"), F.col(raw_col))
-            return df.select(
-                "*",
-                r["a"].alias(f"{prefix}_alpha2"),
-                r["k"].alias(f"{prefix}_continent"),
-                F.coalesce(r["c"], F.col(raw_col)).alias(f"{prefix}_name"),
-                F.coalesce(r["n"], F.lit(False)).alias(f"{prefix}_known"),
-            )
         r = self.resolver().select(
             F.col("raw").alias(f"_{prefix}_raw"),
             F.col("corrected").alias(f"_{prefix}_corrected"),
@@ -145,8 +115,6 @@ class Geography:
 
     def mark_lengths(self) -> list[int]:
         """Distinct lengths of the registration prefixes (a handful of small integers)."""
-        if self.literal:
-            return sorted({len(p) for p, _ in self._mark_rows}, reverse=True)
         rows = (
             self.registration_marks.select(F.length("prefix").alias("n"))
             .where(F.col("n") > 0)
@@ -160,19 +128,9 @@ class Geography:
 
         Comparison is exact (case-sensitive, no trimming) and the suffix is not validated. For each
         distinct prefix length n, longest first, the first n characters are looked up among the
-        marks of that length (a literal map, or a broadcast equi-join on ``substring(reg, 1, n) =
-        prefix``); the longest match wins. No step shuffles the flights.
+        marks of that length (a broadcast equi-join on ``substring(reg, 1, n) = prefix``); the longest match wins. No step shuffles the flights.
         """
         lengths = self.mark_lengths()
-        if self.literal:
-            found = [
-                F.try_element_at(
-                    _literal_map({p: c for p, c in self._mark_rows if len(p) == n}, "string"),
-                    F.substring(F.col(reg_col), 1, n),
-                )
-                for n in lengths
-            ]
-            return df.withColumn(out_col, F.coalesce(*found) if found else F.lit(None).cast("string"))
         found = []
         for n in lengths:
             marks = self.registration_marks.where(F.length("prefix") == n).select(

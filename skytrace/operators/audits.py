@@ -90,7 +90,7 @@ def country_code_mismatch(attached: DataFrame, geo: Geography) -> DataFrame:
 
 
 def _plain_decimal_in(text: F.Column, bound: float) -> F.Column:
-    ok = text.isNotNull() & text.rlike(r"^-?[0-9]+(\.[0-9]+)?$")
+    ok = text.isNotNull() & text.rlike(r"^-?[0-9]+(\.[0-9]+)?\z")
     value = text.try_cast("double")
     return ok & (F.abs(value) <= bound)
 

@@ -32,7 +32,8 @@ def latest_positions(positions: DataFrame, keys: tuple[str, ...] = ("flight_id",
     With ``keys=("snapshot_ts", "flight_id")`` the reduction is per flight and snapshot instead.
     """
     return positions.groupBy(*keys).agg(newest_row(positions.columns).alias("_latest")).select(
-        *[F.col(f"_latest.{c}") for c in positions.columns]
+        # The keys themselves, not their copies in the row: so Spark knows the result's partitioning.
+        *[F.col(c) if c in keys else F.col(f"_latest.{c}") for c in positions.columns]
     )
 
 
@@ -100,12 +101,11 @@ def quarantine_bad_payloads(positions: DataFrame, details: DataFrame) -> DataFra
     ``unknown_flight`` (the flight is not in the position feed). Other statuses are never quarantined.
     """
     known = positions.select("flight_id").distinct().withColumn("_known", F.lit(True))
-    ok = details.where(F.col("http_status") == 200).join(known, "flight_id", "left")
-    reason = (
-        F.when(F.col("payload").isNull(), "null_payload")
-        .when(~J.is_json_object(F.col("payload")), "invalid_json")
-        .when(F.col("_known").isNull(), "unknown_flight")
-    )
+    fault = F.when(F.col("payload").isNull(), "null_payload").when(~J.is_json_object(F.col("payload")), "invalid_json")
+    # Payloads are judged where they are read; only ids and reasons go through the join.
+    ok = details.where(F.col("http_status") == 200).select("fetch_id", "flight_id", "fetched_at", fault.alias("_fault"))
+    ok = ok.join(known, "flight_id", "left")
+    reason = F.coalesce("_fault", F.when(F.col("_known").isNull(), "unknown_flight"))
     return (
         ok.select("fetch_id", "flight_id", "fetched_at", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
@@ -155,29 +155,38 @@ def key_kinds(attached: DataFrame) -> DataFrame:
     )
 
 
-# Most distinct top-level keys a payload schema may have; the key list is schema-sized metadata.
-MAX_PAYLOAD_KEYS = 10_000
+def _column_names(keys: list[str]) -> dict[str, str]:
+    """``payload_<key>`` for each key; keys that differ only in case get a number after the first."""
+    names, seen = {}, set()
+    for key in sorted(keys):
+        name, n = f"payload_{key}", 1
+        while name.lower() in seen:
+            n += 1
+            name = f"payload_{key}_{n}"
+        seen.add(name.lower())
+        names[key] = name
+    return names
 
 
 def harmonize_types(attached: DataFrame, null_as_text: bool = False) -> DataFrame:
-    """One typed column per top-level payload key, with drifting keys turned into text.
+    """``flight_id`` and one typed ``payload_<key>`` column per top-level payload key.
 
     A key seen with one JSON kind keeps a native type (integer as bigint, float as double, string,
     boolean; objects and arrays stay VARIANT). A key seen with two or more kinds becomes text:
     strings as they are, other values as their JSON text (``true``, ``1.5``), and JSON null as NULL,
-    or as the text ``None`` with ``null_as_text=True``. Absent keys are NULL.
+    or as the text ``None`` with ``null_as_text=True``. Absent keys are NULL. Keys that differ only in
+    case get columns of their own, told apart by a number.
 
     The key list is computed by a distributed aggregation and only the (schema-sized) list of keys
     and kinds reaches the driver, to build the projection.
     """
-    kinds = key_kinds(attached).limit(MAX_PAYLOAD_KEYS + 1).collect()
-    if len(kinds) > MAX_PAYLOAD_KEYS:
-        raise ValueError(f"payloads carry more than {MAX_PAYLOAD_KEYS} distinct top-level keys")
+    kinds = {row["key"]: set(row["kinds"]) for row in key_kinds(attached).collect()}
     parsed = attached.select("flight_id", J.parse_once(F.col("payload")).alias("_v")).where(F.col("_v").isNotNull())
+    # Built by a generator, so that the map is made once per row and not once per key.
+    parsed = parsed.select("flight_id", F.explode(F.array(F.try_variant_get("_v", "$", "map<string, variant>"))).alias("_values"))
     cols = []
-    for row in sorted(kinds, key=lambda r: r["key"]):
-        key, seen = row["key"], set(row["kinds"])
-        x = F.variant_get(F.col("_v"), "$['" + key.replace("'", "\\\\'") + "']", "variant")
+    for key, name in _column_names(list(kinds)).items():
+        seen, x = kinds[key], F.try_element_at("_values", F.lit(key))
         if len(seen) > 1:
             k = J.kind(x)
             null_value = F.lit("None") if null_as_text else F.lit(None).cast("string")
@@ -194,5 +203,5 @@ def harmonize_types(attached: DataFrame, null_as_text: bool = False) -> DataFram
             value = F.lit(None).cast("string")
         else:
             value = x
-        cols.append(value.alias(key))
+        cols.append(value.alias(name))
     return parsed.select("flight_id", *cols)

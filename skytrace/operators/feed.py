@@ -71,7 +71,7 @@ def aircraft_utilisation(positions: DataFrame) -> DataFrame:
 
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")))
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
 def airline_activity_by_day(positions: DataFrame) -> DataFrame:

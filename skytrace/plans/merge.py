@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,7 +159,8 @@ def upsert_current_flights(spark: SparkSession, positions: DataFrame, table_path
     days = sorted(r[0] for r in positions.select(utc_date(F.col("received_at")).alias("d")).distinct().collect())
     feed = positions.select(*POSITION_COLUMNS)
     for day in days:
-        batch = feed.where(utc_date(F.col("received_at")) == F.lit(day))
+        start, end = (F.lit(f"{d.isoformat()} 00:00:00Z").cast("timestamp") for d in (day, day + timedelta(days=1)))
+        batch = feed.where((F.col("received_at") >= start) & (F.col("received_at") < end))
         table.merge(current_flights_state(batch))
     state = table.current()
     if state is None:

@@ -415,7 +415,8 @@ def write_snapshot_parquet(spark: SparkSession, root: str) -> DataFrame:
     from skytrace.session import run_timestamp
     from skytrace.sources.snapshots import write_snapshot
 
-    w = write_snapshot(dedupe_positions(spark, root), _store(spark, "store"), "ingest", "Flights", run_timestamp())
+    feed = details.dedupe_positions(tables.read_positions(spark, root))
+    w = write_snapshot(feed, _store(spark, "store"), "ingest", "Flights", run_timestamp())
     return spark.createDataFrame([(w.path, w.row_count)], "path string, row_count bigint")
 
 

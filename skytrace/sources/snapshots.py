@@ -78,6 +78,11 @@ class _Files:
         d, _ = self._p(dst)
         return fs.rename(s, d)
 
+    def copy(self, src: str, dst: str) -> None:
+        s, fs = self._p(src)
+        d, to = self._p(dst)
+        self._jvm.org.apache.hadoop.fs.FileUtil.copy(fs, s, to, d, False, self._conf)
+
     def delete(self, path: str) -> None:
         p, fs = self._p(path)
         fs.delete(p, True)

@@ -204,12 +204,26 @@ def test_harmonize_types_turns_drifting_keys_into_text(spark):
     ]
     att = _attached(spark, specs)
     got = {r.flight_id: r for r in details.harmonize_types(att).collect()}
-    assert [got[k].alt for k in "abc"] == ["100", "N/A", "300"]
-    assert [got[k].speed for k in "abc"] == ["1", "1.5", "2"]
-    assert [got[k].gate for k in "abc"] == ["B2", None, "C1"]
-    assert [got[k].tail for k in "abc"] == ["F-A", "F-B", None]
-    assert [got[k].ok for k in "abc"] == [True, False, True]
-    as_text = {r.flight_id: r.gate for r in details.harmonize_types(att, null_as_text=True).collect()}
+    assert [got[k].payload_alt for k in "abc"] == ["100", "N/A", "300"]
+    assert [got[k].payload_speed for k in "abc"] == ["1", "1.5", "2"]
+    assert [got[k].payload_gate for k in "abc"] == ["B2", None, "C1"]
+    assert [got[k].payload_tail for k in "abc"] == ["F-A", "F-B", None]
+    assert [got[k].payload_ok for k in "abc"] == [True, False, True]
+    as_text = {r.flight_id: r.payload_gate for r in details.harmonize_types(att, null_as_text=True).collect()}
     assert as_text["b"] == "None"
     types = dict(details.harmonize_types(att).dtypes)
-    assert types["tail"] == "string" and types["ok"] == "boolean" and types["alt"] == "string"
+    assert types["payload_tail"] == "string" and types["payload_ok"] == "boolean" and types["payload_alt"] == "string"
+
+
+def test_harmonize_types_names_every_key_apart(spark):
+    specs = [("a", {}, '{"flight_id": "x", "it\'s": 1, "Gate": "B2", "gate": "C3"}')]
+    got = details.harmonize_types(_attached(spark, specs)).collect()[0].asDict()
+    assert got == {"flight_id": "a", "payload_flight_id": "x", "payload_it's": 1, "payload_Gate": "B2", "payload_gate_2": "C3"}
+
+
+def test_text_after_the_object_makes_a_payload_unusable(spark):
+    from skytrace.functions.json import is_json_object
+
+    texts = ['{"a": 1}', ' {"a": {"b": 2}} \n', '{"a": 1} x', '{"a": 1} {"b": 2}', "{}", "", None]
+    rows = spark.createDataFrame([(n, text) for n, text in enumerate(texts)], "n int, text string")
+    assert [r.ok for r in rows.select("n", is_json_object(F.col("text")).alias("ok")).orderBy("n").collect()] == [True, True, False, False, True, False, False]

@@ -1,11 +1,12 @@
 """End-to-end jobs: resumable runs, replay, merges and backfill."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from skytrace.plans import backfill, etl, merge, queries
-from skytrace.schemas import ENRICHED
+from skytrace.schemas import ENRICHED, REPORT_SCHEMAS
 from skytrace.sources import snapshots as S
 from skytrace.sources.tables import FlightTables, read_positions
 from tests.conftest import data_dir
@@ -70,6 +71,26 @@ def test_backfill_resumes_without_rewriting(spark, work_dir):
     assert sorted(again.collect()) == sorted(rows)
 
 
+def test_backfill_equals_a_single_run_and_resumes_within_a_day(spark, work_dir):
+    t = FlightTables.load(spark, data_dir("sf0.001"))
+    morning = datetime(2026, 3, 3, 12)
+    day = t.positions.where((F.col("snapshot_ts") >= "2026-03-03") & (F.col("snapshot_ts") < "2026-03-04") & (F.hour("snapshot_ts") % 4 == 1))
+    landed = replace(t, positions=day.where(F.col("snapshot_ts") < F.lit(morning)))
+    first = backfill.backfill_snapshots(spark, landed, f"{work_dir}/many").count()
+    t = replace(t, positions=day)
+    times = [r.snapshot_ts for r in backfill.backfill_snapshots(spark, t, f"{work_dir}/many").orderBy("snapshot_ts").collect()]
+    assert 0 < first < len(times) == day.select("snapshot_ts").distinct().count()
+    for at in (times[0], times[-1]):
+        for w in etl.run_etl(spark, t, at, f"{work_dir}/one", at):
+            fmt, schema = ("csv", REPORT_SCHEMAS[w.dataset]) if w.zone == "result" else ("parquet", None)
+            one, many = (S.read_snapshot(spark, f"{work_dir}/{s}", w.zone, w.dataset, at, schema=schema, fmt=fmt) for s in ("one", "many"))
+            assert one.columns == many.columns
+            if fmt == "csv":
+                assert one.collect() == many.collect(), w.dataset
+            else:
+                assert one.count() == many.count() and one.exceptAll(many).isEmpty(), w.dataset
+
+
 def test_keyed_table_compaction_and_replay_keep_the_same_rows(spark, work_dir):
     folder = data_dir("sf0.001")
     pos = read_positions(spark, folder)

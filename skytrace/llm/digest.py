@@ -82,7 +82,7 @@ def compared_with_next(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("key"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions")) * RANGES_PER_PARTITION
     cuts = keyed.agg(F.percentile_approx("key", [n / parts for n in range(1, parts)], 100 * parts)).first()[0] or []
-    splits = [-math.inf, *sorted({float(cut) for cut in cuts}), math.inf]
+    splits = [-math.inf, *sorted({float(cut) for cut in cuts} or {0.0}), math.inf]
     ranged = Bucketizer(splits=splits, inputCol="place", outputCol="part").transform(keyed.withColumn("place", F.col("key").cast("double")))
     heads = [tuple(row) for row in ranged.groupBy("part").agg(F.max("key")).orderBy(F.desc("part")).collect()]
     # The first document of a range also follows the last one of the range above, the very first the last.

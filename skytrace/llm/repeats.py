@@ -4,7 +4,7 @@ A byte goes if a string of 100 bytes that covers it also starts earlier: in a do
 id, or before in the same one. Strings never cross documents, and all of them are judged on the input.
 
 Sorting all suffixes of a corpus would move each text a hundred times. Most suffixes are settled before
-that. Every string of 100 bytes picks an anchor, the 32 bytes in it with the least hash, so equal strings
+that. Every string of 100 bytes picks an anchor, the 48 bytes in it with the least hash, so equal strings
 pick equal anchors. Neighbouring strings with one anchor form a block.
 
 1. Blocks whose anchor occurs once hold nothing repeated.
@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -37,7 +37,7 @@ from skytrace.llm.store import read, stored
 from skytrace.llm.textblocks import row_groups, utf8_rows
 
 LENGTH = 100
-ANCHOR = 32
+ANCHOR = 48
 #: Bytes that multikey quicksort compares before blind tries take over.
 SHALLOW = 32
 #: Strings hashed, and bytes of text sorted, at once.
@@ -209,7 +209,10 @@ def _edge_strings(texts: DataFrame) -> DataFrame:
                     chosen += equal
                 chosen = np.array(chosen, np.int64)
                 row = np.searchsorted(ends, chosen, side="right") - 1
-                columns = np.array(hashes, np.uint64).view(np.int64), doc[first + row], twin[first + row] << 32 | chosen - ends[row], np.array(known)
+                doc_of, place, known = doc[first + row], twin[first + row] << 32 | chosen - ends[row], np.array(known)
+                # Copies that are settled here need no partner; their place spreads them over all tasks.
+                strings = np.where(known, doc_of * 0x5851F42D4C957F2D ^ place * 0x14057B7EF767814F, np.array(hashes, np.uint64).view(np.int64))
+                columns = strings, doc_of, place, known
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["string", "doc", "place", "known"])
 
     return texts.select("doc", "twin", "text", "edges").mapInArrow(run, "string long, doc long, place long, known boolean")
@@ -233,11 +236,10 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
 
     edges = _per_document(judged.where("not repeated"), "edges")
     strings = _edge_strings(keyed.join(edges, ["doc", "twin"]))
-    strings = stored(strings, "edge-strings")
-    earliest = strings.where("not known").groupBy("string").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("tasks"))
-    later = strings.where("not known").join(earliest.where("tasks > 1"), "string").where(F.struct("doc", "place") > F.col("first"))
-    found = strings.where("known").select("doc", "place").union(later.select("doc", "place")).withColumn("strings", F.lit(1))
-    runs = judged.where("repeated").select("doc", "place", "strings").union(found)
+    # Each task passes on one row for a string, so no string has more rows here than there are tasks.
+    first = F.min(F.struct("doc", "place")).over(Window.partitionBy("string"))
+    found = strings.withColumn("first", first).where(F.col("known") | (F.struct("doc", "place") > F.col("first")))
+    runs = judged.where("repeated").select("doc", "place", "strings").union(found.select("doc", "place", F.lit(1)))
     return keyed.join(stored(_per_document(runs, "repeats"), "repeats"), ["doc", "twin"], "left")
 
 

@@ -136,8 +136,8 @@ class BlindTrie:
                 waiting += [below[byte] for byte in sorted(below, reverse=True)]
 
 
-def equal_strings(data: np.ndarray, suffixes: np.ndarray) -> Iterator[list[int]]:
-    """Groups of suffixes with equal first LENGTH bytes, in the strings' order, by deep-shallow sorting."""
+def equal_strings(data: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, Iterator[list[int]]]:
+    """Deep-shallow sorting: suffixes told apart by their first bytes, and groups with equal strings."""
     text = data.tobytes()
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     order, group = np.arange(len(suffixes)), np.zeros(len(suffixes), np.int64)
@@ -147,15 +147,17 @@ def equal_strings(data: np.ndarray, suffixes: np.ndarray) -> Iterator[list[int]]
         order, key, group = order[by], key[by], group[by]
         group = np.cumsum((np.diff(group, prepend=-1) != 0) | (np.diff(key, prepend=key[:1]) != 0))
     ordered = suffixes[order]
-    edges = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group)).tolist()
-    for first, last in zip(edges, edges[1:]):
-        if last - first == 1:
-            yield [int(ordered[first])]
-            continue
-        trie = BlindTrie(text, SHALLOW)
-        for suffix in ordered[first:last].tolist():
-            trie.add(suffix)
-        yield from trie.leaves()
+    edges = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group))
+    alone = np.diff(edges) == 1
+
+    def deep() -> Iterator[list[int]]:
+        for first, last in zip(edges[:-1][~alone].tolist(), edges[1:][~alone].tolist()):
+            trie = BlindTrie(text, SHALLOW)
+            for suffix in ordered[first:last].tolist():
+                trie.add(suffix)
+            yield from trie.leaves()
+
+    return ordered[edges[:-1][alone]], deep()
 
 
 def _keys() -> list[Column]:
@@ -197,10 +199,13 @@ def _edge_strings(texts: DataFrame) -> DataFrame:
                 part, ends = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
                 runs = [(ends[n] + run["start"], run["strings"]) for n in range(last - first) for run in edges[first + n]]
                 suffixes = np.concatenate([np.arange(a, a + n) for a, n in runs])
-                raw, hashes, chosen, known = part.tobytes(), [], [], []
+                raw = part.tobytes()
                 rank = np.empty(last - first, np.int64)
                 rank[np.lexsort((twin[first:last], doc[first:last]))] = np.arange(last - first)
-                for equal in equal_strings(part, suffixes):
+                alone, groups = equal_strings(part, suffixes)
+                chosen = alone.tolist()
+                hashes, known = [xxh3_64_intdigest(raw[at : at + LENGTH]) for at in chosen], [False] * len(chosen)
+                for equal in groups:
                     if len(equal) > 1:
                         rows = np.searchsorted(ends, equal, side="right") - 1
                         equal = [equal[n] for n in np.lexsort((equal, rank[rows]))]

@@ -14,8 +14,8 @@ pick equal anchors. Neighbouring strings with one anchor form a block.
    by their first bytes, eight at a time, and blind tries order the groups that still agree. Each task
    passes on the first suffix of every distinct string, and the firsts of all tasks are compared by hash.
 
-So a passage in a third of all documents costs one row for each task, and nothing is collected for one
-anchor. Strings in different tasks are compared by 64-bit hashes.
+Equal blocks within a task are told apart there. So a passage in a third of all documents costs one row
+for each task, and nothing is collected for one anchor. Strings in different tasks are compared by 64-bit hashes.
 
 Results on odd input: null text reads as empty and null doc_ids come first; rows with equal ids are
 ordered by a hash of their text; equal rows are one document and get equal results; texts under 100
@@ -166,8 +166,23 @@ def _keys() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"), F.pmod(F.xxhash64(text), F.lit(1 << 30)).alias("twin")]
 
 
+def later_copies(content: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which blocks have an equal one among these that starts earlier."""
+    order = np.argsort(content, kind="stable")
+    same = content[order][1:] == content[order][:-1]
+    copies = order[np.append(same, False) | np.append(False, same)] if len(same) else order[:0]
+    later = np.zeros(len(content), bool)
+    if len(copies):
+        copies = copies[np.lexsort((place[copies], doc[copies], content[copies]))]
+        starts = np.flatnonzero(np.append(True, content[copies][1:] != content[copies][:-1]))
+        first = copies[np.repeat(starts, np.diff(starts, append=len(copies)))]
+        later[copies] = (doc[copies] != doc[first]) | (place[copies] != place[first])
+    return later
+
+
 def _blocks(keyed: DataFrame) -> DataFrame:
-    """All blocks: anchor, content (hashes), doc, place (twin and start) and the number of strings."""
+    """All blocks: anchor, content (hashes), doc, place (twin and start), the number of strings, and
+    ``later``: whether this task has an equal block that starts earlier."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,10 +196,12 @@ def _blocks(keyed: DataFrame) -> DataFrame:
                 content = np.fromiter((xxh3_64_intdigest(raw[a:b]) for a, b in spans), np.uint64, len(start))
                 row = np.searchsorted(ends, start, side="right") - 1
                 place = twin[first + row] << 32 | start - ends[row]
-                columns = anchor.view(np.int64), content.view(np.int64), doc[first + row], place, count.astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "content", "doc", "place", "strings"])
+                later = later_copies(content, doc[first + row], place)
+                columns = anchor.view(np.int64), content.view(np.int64), doc[first + row], place, count.astype(np.int32), later
+                names = ["anchor", "content", "doc", "place", "strings", "later"]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
-    return keyed.mapInArrow(run, "anchor long, content long, doc long, place long, strings int")
+    return keyed.mapInArrow(run, "anchor long, content long, doc long, place long, strings int, later boolean")
 
 
 def _edge_strings(texts: DataFrame) -> DataFrame:
@@ -234,9 +251,14 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     keyed = docs.select(*_keys(), F.coalesce("text", F.lit("")).alias("text"))
     anchors = _blocks(keyed).groupBy("anchor").agg(F.count("*").alias("blocks"), F.min("content").alias("least"), F.max("content").alias("most"))
     anchors = stored(anchors.where("blocks > 1").select("anchor", (F.col("least") != F.col("most")).alias("edge")), "anchors")
-    shared = stored(_blocks(keyed).join(anchors, "anchor"), "shared-blocks")
-    firsts = shared.groupBy("anchor", "content").agg(F.min(F.struct("doc", "place")).alias("first"))
-    judged = shared.join(firsts, ["anchor", "content"]).withColumn("repeated", F.struct("doc", "place") > F.col("first"))
+    # Later copies are settled where they are found; their place spreads them over all tasks of the join.
+    spread = F.when(F.col("later"), F.xxhash64("doc", "place")).otherwise(F.col("anchor"))
+    shared = _blocks(keyed).withColumn("anchor", spread).join(anchors, "anchor", "left").where("later or edge is not null")
+    hashes = [F.when(~F.col("later"), F.col(name)).alias(name) for name in ("anchor", "content")]
+    shared = stored(shared.select(*hashes, "doc", "place", "strings", "later", "edge"), "shared-blocks")
+    unsettled, settled = shared.where("not later"), shared.where("later").select("doc", "place", "strings")
+    firsts = unsettled.groupBy("anchor", "content").agg(F.min(F.struct("doc", "place")).alias("first"))
+    judged = unsettled.join(firsts, ["anchor", "content"]).withColumn("repeated", F.struct("doc", "place") > F.col("first"))
     judged = stored(judged.where("repeated or edge").select("doc", "place", "strings", "repeated"), "judged-blocks")
 
     edges = _per_document(judged.where("not repeated"), "edges")
@@ -244,7 +266,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     # Each task passes on one row for a string, so no string has more rows here than there are tasks.
     first = F.min(F.struct("doc", "place")).over(Window.partitionBy("string"))
     found = strings.withColumn("first", first).where(F.col("known") | (F.struct("doc", "place") > F.col("first")))
-    runs = judged.where("repeated").select("doc", "place", "strings").union(found.select("doc", "place", F.lit(1)))
+    runs = judged.where("repeated").select("doc", "place", "strings").union(settled).union(found.select("doc", "place", F.lit(1)))
     return keyed.join(stored(_per_document(runs, "repeats"), "repeats"), ["doc", "twin"], "left")
 
 

@@ -5,15 +5,14 @@ checkpoint folder, and writes to a sink that is exactly-once across restarts: ei
 sink (whose commit log ignores files of uncommitted batches) or a ``foreachBatch`` merge into a keyed
 table whose merge is idempotent, so a batch replayed after a failure changes nothing.
 
-State stays bounded: de-duplication and window state are keyed with an event-time column and expire
-behind a watermark. Lateness is judged per row (received_at - snapshot_ts), so whether a row counts
-never depends on how the input was split into micro-batches.
-
-Windowed jobs have two outputs. The records output lands de-duplicated (window, key, flight)
-records as they arrive; the distinct counts per window are a rollup over those records
-(``*_result`` functions), exact and unaffected by restarts, including for windows still open when
-the input ends. The closed-window output (``*_closed``) writes each window's final count once, when
-the watermark has passed the window, for consumers that only want settled figures.
+No job keeps a watermark, so no row is lost when files arrive out of order. Lateness is judged per row
+(received_at - snapshot_ts), and copies of a row are found in the landed table itself, among the rows
+of the same landing day. Neither depends on how the input was split into micro-batches.
+
+Windowed jobs land one (window, key, flight) record for each row. The distinct counts per window are a
+rollup over those records (``*_result`` functions), exact and unaffected by repeated rows and restarts,
+including for windows still open when the input ends. Consumers that only want settled figures ask for
+the windows that no further row can change.
 """
 
 from __future__ import annotations
@@ -22,21 +21,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from skytrace.functions.geo import is_known_code
 from skytrace.functions.lookups import Geography
 from skytrace.operators import details as D
 from skytrace.operators import enrich as E
+from skytrace.operators.feed import utc_date
 from skytrace.plans.merge import KeyedTable
 from skytrace.schemas import DETAILS, ENRICHED_COLUMNS, POSITION_COLUMNS, POSITIONS
 from skytrace.sources.snapshots import _Files
 from skytrace.sources.tables import stream_table
 
 ALLOWED_LATENESS_SECONDS = 6 * 3600
-# Watermark delays add one hour of slack for landing-order jitter to the lateness rule, plus the
-# window length where the watermarked column is a window start.
-_LANDING_SLACK = "7 hours"
-_WINDOW_SLACK = "8 hours"
+_LANDED = StructType([*POSITIONS.fields, StructField("landed_on", StringType()), StructField("batch", LongType())])
 
 
 @dataclass(frozen=True)
@@ -80,36 +78,50 @@ def _read_sink(spark: SparkSession, sink: str, schema) -> DataFrame:
 # --- landing ------------------------------------------------------------------------------------
 
 
-def ingest_positions(spark: SparkSession, root: str, paths: StreamPaths, available_now: bool = True):
-    """Land the position feed without duplicate deliveries (identical in all 21 columns).
+def _landed(spark: SparkSession, sink: str) -> DataFrame:
+    if not _Files(spark).exists(sink):
+        return spark.createDataFrame([], _LANDED)
+    return spark.read.schema(_LANDED).parquet(sink)
+
 
-    Copies share their landing time, so de-duplication state is keyed with ``received_at`` and
-    expires behind a watermark on it; late rows of old snapshots are kept whatever their delay.
+def _land_distinct(spark: SparkSession, rows: DataFrame, paths: StreamPaths, available_now: bool, name: str):
+    """Land position rows once each, in folders by landing day and batch.
+
+    Copies of a row share its landing time, so a batch is compared only with the landing days it
+    touches. A batch that is replayed after a failure ignores and replaces what it wrote before.
     """
-    src = stream_table(spark, root, "flight_positions")
-    deduped = src.withWatermark("received_at", _LANDING_SLACK).dropDuplicates(POSITION_COLUMNS)
-    return _append(deduped, paths, available_now, "ingest_positions")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        day = F.coalesce(utc_date(F.col("received_at")).cast("string"), F.lit("unknown"))
+        batch = batch.withColumn("landed_on", day)
+        days = [row.landed_on for row in batch.select("landed_on").distinct().collect()]
+        earlier = _landed(spark, paths.sink).where(F.col("landed_on").isin(days) & (F.col("batch") != batch_id))
+        new = batch.subtract(earlier.select(batch.columns)).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        writer = new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("landed_on", "batch").parquet(paths.sink)
+
+    return _foreach(rows, land, paths.checkpoint, available_now, name)
+
+
+def ingest_positions(spark: SparkSession, root: str, paths: StreamPaths, available_now: bool = True):
+    """Land the position feed without duplicate deliveries (identical in all 21 columns)."""
+    return _land_distinct(spark, stream_table(spark, root, "flight_positions"), paths, available_now, "ingest_positions")
 
 
 def ingested_positions(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return _read_sink(spark, paths.sink, POSITIONS)
+    return _landed(spark, paths.sink).select(*POSITION_COLUMNS)
 
 
 def late_rows(spark: SparkSession, root: str, paths: StreamPaths, available_now: bool = True):
-    """Side output: distinct rows that landed beyond the allowed lateness, with their delay."""
-    src = stream_table(spark, root, "flight_positions")
-    late = src.where(~in_time()).withWatermark("received_at", _LANDING_SLACK).dropDuplicates(POSITION_COLUMNS)
-    out = late.select(
-        "flight_id",
-        "snapshot_ts",
-        "received_at",
-        F.floor(_delay_micros() / F.lit(1_000_000)).cast("bigint").alias("delay_seconds"),
-    )
-    return _append(out, paths, available_now, "late_rows")
+    """Side output: distinct rows that landed beyond the allowed lateness."""
+    late = stream_table(spark, root, "flight_positions").where(~in_time())
+    return _land_distinct(spark, late, paths, available_now, "late_rows")
 
 
 def late_rows_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return _read_sink(spark, paths.sink, "flight_id string, snapshot_ts timestamp, received_at timestamp, delay_seconds bigint")
+    """The late rows with their delay."""
+    delay = F.floor(_delay_micros() / F.lit(1_000_000)).cast("bigint").alias("delay_seconds")
+    return _landed(spark, paths.sink).select("flight_id", "snapshot_ts", "received_at", delay)
 
 
 # --- windowed distinct counts -------------------------------------------------------------------
@@ -119,70 +131,48 @@ def _hour(ts: str) -> Column:
     return F.window(ts, "1 hour").start
 
 
-def _airline_records(spark: SparkSession, root: str) -> DataFrame:
-    src = stream_table(spark, root, "flight_positions").where(in_time())
-    keyed = src.select(_hour("snapshot_ts").alias("window_start"), "airline_iata", "flight_id")
-    return keyed.withWatermark("window_start", _WINDOW_SLACK).dropDuplicates(["window_start", "airline_iata", "flight_id"])
-
-
-def airline_counts_windowed(spark: SparkSession, root: str, paths: StreamPaths, available_now: bool = True):
-    """Distinct (hour window of snapshot_ts, airline code, flight) records of rows landing in time."""
-    return _append(_airline_records(spark, root), paths, available_now, "airline_counts_windowed")
-
-
-def closed_windows(records: DataFrame, key: str, count_name: str) -> DataFrame:
-    """Distinct flights per (window, key), emitted in append mode once the watermark passes the
-    window: rows of that window can no longer be accepted, so the count is final when written."""
-    return records.groupBy("window_start", key).agg(F.count(F.lit(1)).alias(count_name))
-
+def _flights_per_window(spark: SparkSession, paths: StreamPaths, key: str, count_name: str, settled_only: bool) -> DataFrame:
+    """Distinct flights per (window, key).
 
-def airline_counts_closed(spark: SparkSession, root: str, paths: StreamPaths, available_now: bool = True):
-    """Final per-window airline counts, each written once when its window closes."""
-    return _append(closed_windows(_airline_records(spark, root), "airline_iata", "flights"), paths, available_now, "airline_counts_closed")
-
-
-def closed_windows_result(spark: SparkSession, paths: StreamPaths, key: str, count_name: str) -> DataFrame:
-    return _read_sink(spark, paths.sink, f"window_start timestamp, {key} string, {count_name} bigint")
+    A window is settled once rows have landed that are past its end by the allowed lateness: a row of
+    that window landing from then on is too late to count.
+    """
+    records = _read_sink(spark, paths.sink, f"window_start timestamp, {key} string, flight_id string, received_at timestamp")
+    counts = records.groupBy("window_start", key).agg(F.count_distinct("flight_id").alias(count_name))
+    if not settled_only:
+        return counts
+    settled_from = F.unix_seconds("window_start") + 3600 + ALLOWED_LATENESS_SECONDS
+    return counts.where(settled_from <= records.select(F.unix_seconds(F.max("received_at"))).scalar())
 
 
-def airline_counts_windowed_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    rec = _read_sink(spark, paths.sink, "window_start timestamp, airline_iata string, flight_id string")
-    return rec.groupBy("window_start", "airline_iata").agg(F.count_distinct("flight_id").alias("flights"))
+def airline_counts_windowed(spark: SparkSession, root: str, paths: StreamPaths, available_now: bool = True):
+    """(Hour window of snapshot_ts, airline code, flight) records of rows landing in time."""
+    rows = stream_table(spark, root, "flight_positions").where(in_time())
+    records = rows.select(_hour("snapshot_ts").alias("window_start"), "airline_iata", "flight_id", "received_at")
+    return _append(records, paths, available_now, "airline_counts_windowed")
 
 
-def _airport_records(spark: SparkSession, root: str) -> DataFrame:
-    src = stream_table(spark, root, "flight_positions").where(
-        in_time() & (F.col("on_ground") == 0) & is_known_code(F.col("origin_airport_iata"))
-    )
-    keyed = src.select(_hour("snapshot_ts").alias("window_start"), "origin_airport_iata", "flight_id")
-    return keyed.withWatermark("window_start", _WINDOW_SLACK).dropDuplicates(["window_start", "origin_airport_iata", "flight_id"])
+def airline_counts_windowed_result(spark: SparkSession, paths: StreamPaths, settled_only: bool = False) -> DataFrame:
+    return _flights_per_window(spark, paths, "airline_iata", "flights", settled_only)
 
 
 def airport_traffic(spark: SparkSession, root: str, paths: StreamPaths, available_now: bool = True):
-    """Distinct (hour window, origin airport, flight) records of airborne rows landing in time."""
-    return _append(_airport_records(spark, root), paths, available_now, "airport_traffic")
-
-
-def airport_traffic_closed(spark: SparkSession, root: str, paths: StreamPaths, available_now: bool = True):
-    """Final per-window airborne counts per origin airport, each written once its window closes."""
-    return _append(
-        closed_windows(_airport_records(spark, root), "origin_airport_iata", "airborne_flights"),
-        paths,
-        available_now,
-        "airport_traffic_closed",
+    """(Hour window, origin airport, flight) records of airborne rows landing in time."""
+    rows = stream_table(spark, root, "flight_positions").where(
+        in_time() & (F.col("on_ground") == 0) & is_known_code(F.col("origin_airport_iata"))
     )
+    records = rows.select(_hour("snapshot_ts").alias("window_start"), "origin_airport_iata", "flight_id", "received_at")
+    return _append(records, paths, available_now, "airport_traffic")
 
 
-def airport_traffic_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    rec = _read_sink(spark, paths.sink, "window_start timestamp, origin_airport_iata string, flight_id string")
-    return rec.groupBy("window_start", "origin_airport_iata").agg(F.count_distinct("flight_id").alias("airborne_flights"))
+def airport_traffic_result(spark: SparkSession, paths: StreamPaths, settled_only: bool = False) -> DataFrame:
+    return _flights_per_window(spark, paths, "origin_airport_iata", "airborne_flights", settled_only)
 
 
 def fetch_monitor(spark: SparkSession, root: str, paths: StreamPaths, available_now: bool = True):
-    """Distinct fetches (copies share fetch_id and fetched_at) with their 15-minute window."""
+    """Fetches with their 15-minute window."""
     src = stream_table(spark, root, "flight_details")
-    deduped = src.withWatermark("fetched_at", "1 hour").dropDuplicates(["fetch_id", "fetched_at"])
-    out = deduped.select(F.window("fetched_at", "15 minutes").start.alias("window_start"), "http_status", "fetch_id", "flight_id")
+    out = src.select(F.window("fetched_at", "15 minutes").start.alias("window_start"), "http_status", "fetch_id", "flight_id")
     return _append(out, paths, available_now, "fetch_monitor")
 
 

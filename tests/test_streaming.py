@@ -69,27 +69,52 @@ def test_latest_state_and_enrichment_converge_on_batch(spark, work_dir):
     assert enriched.exceptAll(batch).isEmpty() and batch.exceptAll(enriched).isEmpty()
 
 
-def test_closed_windows_are_final_counts(spark, work_dir):
-    landed, _ = _land_in_parts(spark, work_dir, parts=4)
-    from skytrace.sources import tables
-
-    original = tables.stream_table
-
-    def one_file_per_batch(spark_, root, name, max_files_per_trigger=None):
-        return original(spark_, root, name, max_files_per_trigger=1)
-
-    jobs.stream_table = one_file_per_batch
-    try:
-        rec = jobs.StreamPaths.under(f"{work_dir}/records")
-        closed = jobs.StreamPaths.under(f"{work_dir}/closed")
-        jobs.airline_counts_windowed(spark, landed, rec).awaitTermination()
-        jobs.airline_counts_closed(spark, landed, closed).awaitTermination()
-    finally:
-        jobs.stream_table = original
-    exact = {(r.window_start, r.airline_iata): r.flights for r in jobs.airline_counts_windowed_result(spark, rec).collect()}
-    emitted = jobs.closed_windows_result(spark, closed, "airline_iata", "flights").collect()
-    assert emitted, "some windows close before the input ends"
-    keys = [(r.window_start, r.airline_iata) for r in emitted]
+def test_settled_windows_are_final_counts(spark, work_dir):
+    landed, rest = _land_in_parts(spark, work_dir, parts=4, first=2)
+    paths = jobs.StreamPaths.under(f"{work_dir}/records")
+    jobs.airline_counts_windowed(spark, landed, paths).awaitTermination()
+    settled = jobs.airline_counts_windowed_result(spark, paths, settled_only=True).collect()
+    open_too = jobs.airline_counts_windowed_result(spark, paths).count()
+    for land in rest:
+        land()
+    jobs.airline_counts_windowed(spark, landed, paths).awaitTermination()
+    exact = {(r.window_start, r.airline_iata): r.flights for r in jobs.airline_counts_windowed_result(spark, paths).collect()}
+    assert 0 < len(settled) < open_too, "some windows settle before the input ends, the last ones do not"
+    keys = [(r.window_start, r.airline_iata) for r in settled]
     assert len(keys) == len(set(keys))
-    for r in emitted:
+    for r in settled:
         assert exact[(r.window_start, r.airline_iata)] == r.flights
+
+
+def test_files_out_of_landing_order_lose_no_rows(spark, work_dir):
+    src, landed = data_dir("sf0.001"), f"{work_dir}/backwards"
+    positions, fetches = read_positions(spark, src), read_details(spark, src)
+    streams = [jobs.ingest_positions, jobs.late_rows, jobs.airline_counts_windowed, jobs.fetch_monitor]
+    paths = [jobs.StreamPaths.under(f"{work_dir}/backwards-{start.__name__}") for start in streams]
+    for part in (2, 1):
+        for name, rows, landing in (("flight_positions", positions, "received_at"), ("flight_details", fetches, "fetched_at")):
+            dealt = rows.withColumn("_part", F.ntile(2).over(Window.orderBy(landing))).where(F.col("_part") == part)
+            dealt.drop("_part").coalesce(1).write.mode("append").parquet(f"{landed}/{name}.parquet")
+        for start, path in zip(streams, paths):
+            start(spark, landed, path).awaitTermination()
+
+    late = F.unix_micros("received_at") - F.unix_micros("snapshot_ts") > 6 * 3600 * 1_000_000
+    hour, quarter = F.date_trunc("hour", "snapshot_ts"), F.window("fetched_at", "15 minutes").start
+    wanted = [
+        (jobs.ingested_positions(spark, paths[0]), positions.distinct()),
+        (
+            jobs.late_rows_result(spark, paths[1]).drop("delay_seconds"),
+            positions.distinct().where(late).select("flight_id", "snapshot_ts", "received_at"),
+        ),
+        (
+            jobs.airline_counts_windowed_result(spark, paths[2]),
+            positions.where(~late).groupBy(hour, "airline_iata").agg(F.count_distinct("flight_id")),
+        ),
+        (
+            jobs.fetch_monitor_result(spark, paths[3]),
+            fetches.groupBy(quarter, "http_status").agg(F.count_distinct("fetch_id"), F.count_distinct("flight_id")),
+        ),
+    ]
+    for got, want in wanted:
+        assert not got.isEmpty()
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()

@@ -230,7 +230,7 @@ def latest_state(spark: SparkSession, root: str, table_path: str, checkpoint: st
 def latest_state_result(spark: SparkSession, table_path: str) -> DataFrame:
     cur = KeyedTable(spark, table_path, _newest_position).current()
     if cur is None:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in LATEST_STATE_COLUMNS))
+        return spark.createDataFrame([], StructType([POSITIONS[c] for c in LATEST_STATE_COLUMNS]))
     return cur.select(*[F.col(f"p.{c}") for c in LATEST_STATE_COLUMNS])
 
 
@@ -241,6 +241,27 @@ def _chosen(rows: DataFrame) -> DataFrame:
     return rows.groupBy("flight_id").agg(F.max_by("d", F.struct("d.fetched_at", "d.fetch_id")).alias("d"))
 
 
+def detail_state(spark: SparkSession, root: str, table_path: str, checkpoint: str, available_now: bool = True):
+    """Keep each flight's newest usable payload in a keyed table, merged batch by batch.
+
+    Failed fetches and unusable payloads are passed over, and an older fetch that lands late never
+    replaces a newer one. Flights without positions are kept, since their positions may land later.
+    """
+    table = KeyedTable(spark, table_path, _chosen)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch.where(D.usable(batch)).select("flight_id", F.struct(*DETAILS.fieldNames()).alias("d")))
+
+    return _foreach(stream_table(spark, root, "flight_details"), merge, checkpoint, available_now, "detail_state")
+
+
+def detail_state_result(spark: SparkSession, table_path: str) -> DataFrame:
+    cur = KeyedTable(spark, table_path, _chosen).current()
+    if cur is None:
+        return spark.createDataFrame([], "flight_id string, fetch_id bigint, fetched_at timestamp, payload string")
+    return cur.select("flight_id", "d.fetch_id", "d.fetched_at", "d.payload")
+
+
 def _latest_full(rows: DataFrame) -> DataFrame:
     return _newest_position(rows)
 

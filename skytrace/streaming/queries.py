@@ -62,6 +62,13 @@ def stream_latest_state(spark: SparkSession, root: str) -> DataFrame:
     return jobs.latest_state_result(spark, f"{folder}/table")
 
 
+def stream_detail_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each flight's newest usable detail payload, kept up to date as fetches land."""
+    folder = new_work_folder(spark, "stream-details")
+    _run(jobs.detail_state(spark, root, f"{folder}/table", f"{folder}/checkpoint"))
+    return jobs.detail_state_result(spark, f"{folder}/table")
+
+
 def stream_enrich_flights(spark: SparkSession, root: str) -> DataFrame:
     """Enriched flights maintained continuously from both streams."""
     streams = jobs.EnrichmentStreams(spark, root, new_work_folder(spark, "stream-enrich"), _geo(spark, root))

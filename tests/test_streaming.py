@@ -5,13 +5,16 @@ micro-batches; the rows are those of the smallest data folder.
 """
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skytrace.plans import queries
+from skytrace.schemas import DETAILS
 from skytrace.sources.tables import read_details, read_positions
 from skytrace.streaming import jobs
+from tests.builders import T0
 from tests.conftest import data_dir
 
 
@@ -69,6 +72,29 @@ def test_latest_state_and_enrichment_converge_on_batch(spark, work_dir):
     assert enriched.exceptAll(batch).isEmpty() and batch.exceptAll(enriched).isEmpty()
 
 
+def test_detail_state_keeps_the_newest_usable_payload(spark, work_dir):
+    # Fetches made up for the test: (fetch_id, flight, minute, status, payload), landed in two parts.
+    first = [
+        (4, "a", 30, 200, '{"v": 4}'),
+        (5, "a", 40, 503, None),
+        (6, "b", 10, 200, '{"v": '),
+        (7, "c", 10, 200, '{"v": 7}'),
+    ]
+    second = [
+        (1, "a", 10, 200, '{"v": 1}'),
+        (8, "c", 10, 200, '{"v": 8}'),
+        (8, "c", 10, 200, '{"v": 8}'),
+        (9, "c", 50, 200, '{"v": '),
+    ]
+    landed, table = f"{work_dir}/fetches", f"{work_dir}/detail-state"
+    for part in (first, second):
+        rows = [(n, flight, T0 + timedelta(minutes=at), 1, status, body) for n, flight, at, status, body in part]
+        spark.createDataFrame(rows, DETAILS).coalesce(1).write.mode("append").parquet(f"{landed}/flight_details.parquet")
+        jobs.detail_state(spark, landed, table, f"{table}-checkpoint").awaitTermination()
+    got = {(r.flight_id, r.fetch_id, r.payload) for r in jobs.detail_state_result(spark, table).collect()}
+    assert got == {("a", 4, '{"v": 4}'), ("c", 8, '{"v": 8}')}
+
+
 def test_settled_windows_are_final_counts(spark, work_dir):
     landed, rest = _land_in_parts(spark, work_dir, parts=4, first=2)
     paths = jobs.StreamPaths.under(f"{work_dir}/records")

@@ -82,6 +82,16 @@ def test_repeats_match_brute_force(docs, texts):
     assert expected[1] == b"" and repeats.without_repeats(docs).columns == docs.columns
 
 
+def test_later_copies_match_brute_force():
+    random = np.random.default_rng(3)
+    for size in (0, 1, 2, 200):
+        content = random.integers(0, 1 + size // 4, size).astype(np.uint64)
+        doc, place = random.integers(0, 9, size), random.integers(0, 9, size)  # some rows are equal
+        rows = list(zip(content.tolist(), doc.tolist(), place.tolist()))
+        wanted = [any(other[0] == row[0] and other[1:] < row[1:] for other in rows) for row in rows]
+        assert repeats.later_copies(content, doc, place).tolist() == wanted
+
+
 def test_packing_is_an_exact_round_trip(docs, texts):
     encoder = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
     rows = packing.packed_documents(docs).collect()

@@ -3,8 +3,9 @@
 Documents form a tree: domain, language, source. A token budget is handed down the tree in proportion
 to weights. No node gets more than its documents hold over the allowed epochs; what it cannot use goes
 to its siblings first, and only what a whole branch cannot use goes to the branches next to it. Each
-source then repeats all its documents for every whole epoch and takes a prefix, by a seeded order, of
-one more.
+source then repeats all its documents for every whole epoch and takes a prefix of tokens, by a seeded
+order, of one more. The document in which that prefix ends is cut there, so a source gives its whole
+budget however long its texts are.
 
 Everything is a column expression. The prefix of a source is found by summing tokens over slices of
 the seeded order, and only the slice where the budget runs out is ordered row by row; so a source with
@@ -12,8 +13,8 @@ a third of all documents is summed in parallel like any other. Each document the
 with its source's last place; texts are never shuffled.
 
 Results on odd input: null domains, languages and sources form groups of their own; null and empty
-texts hold no tokens and are kept with the first epoch; equal rows share a place and are taken
-together; a tree without tokens takes every document once; an empty table gives an empty result.
+texts hold no tokens and are kept with the first epoch; equal rows share a place and are taken or cut
+alike; a tree without tokens takes every document once; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -46,6 +47,11 @@ def token_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def first_tokens(text: Column, count: Column) -> Column:
+    """The text up to the end of its token number ``count``."""
+    return F.array_join(F.slice(F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"), F.lit(1), count.cast("int")), "")
+
+
 def _shared_out(nodes: DataFrame, parents: list[str]) -> DataFrame:
     """Split each parent's ``budget`` among its children by weight, none above its ``capacity``.
 
@@ -84,7 +90,10 @@ def budgets(leaves: DataFrame, weights: DataFrame | None = None, budget_share: f
 
 
 def mixed(docs: DataFrame, domain: Column | None = None, weights: DataFrame | None = None, budget_share: float = BUDGET_SHARE, seed: int = SEED) -> DataFrame:
-    """Add ``domain``, ``n_tokens`` and ``epochs``, how often the mix takes each document (0: not)."""
+    """Add ``domain``, ``n_tokens``, ``epochs`` and ``cut_tokens``.
+
+    The mix takes each document ``epochs`` times whole, and once more its first ``cut_tokens`` tokens.
+    """
     text = F.col("text")
     placed = docs.withColumns({"domain": text_form(text) if domain is None else domain, "n_tokens": token_count(text)})
     placed = placed.withColumn("place", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1))
@@ -95,7 +104,7 @@ def mixed(docs: DataFrame, domain: Column | None = None, weights: DataFrame | No
     planned = leaves.join(planned, same(leaves, planned)).select(leaves["*"], "budget")
     # A leaf takes its whole epochs, and from one more a prefix of ``part`` tokens.
     planned = planned.withColumn("whole", F.when(F.col("tokens") > 0, F.floor((F.col("budget") + 0.5) / F.col("tokens"))).otherwise(1))
-    planned = planned.withColumn("part", F.greatest(F.col("budget") - F.col("whole") * F.col("tokens"), F.lit(0.0)))
+    planned = planned.withColumn("part", F.greatest(F.round(F.col("budget") - F.col("whole") * F.col("tokens")), F.lit(0.0)))
     planned = stored(planned.withColumn("slices", F.ceil(F.col("documents") / SLICE_DOCUMENTS)), "budgets")
 
     known = planned.select(*(F.col(name).alias(f"_{name}") for name in LEVELS), "slices", "part")
@@ -108,24 +117,37 @@ def mixed(docs: DataFrame, domain: Column | None = None, weights: DataFrame | No
     border = sliced.join(last, [*(F.col(name).eqNullSafe(F.col(f"_{name}")) for name in LEVELS), F.col("slice") == F.col("_slice")])
     border = border.select(*LEVELS, "place", "n_tokens", "before", "part")
     reached = F.col("before") + F.sum("n_tokens").over(Window.partitionBy(*LEVELS).orderBy("place"))
-    ends = border.withColumn("reached", reached).where("reached <= part").groupBy(*LEVELS).agg(F.max("place").alias("end"))
-    starts = last.select(*(F.col(f"_{name}").alias(name) for name in LEVELS), "_slice")
-    cut = planned.join(starts, same(planned, starts), "left").select(planned["*"], "_slice")
-    cut = cut.join(ends, same(cut, ends), "left").select(cut["*"], "end")
-    # Without a border row inside the budget, the prefix ends where its slice begins.
-    edge = F.ceil(F.col("_slice") / F.col("slices") * F.lit(2.0**63)).cast("long") - 1
-    cut = cut.select(*(F.col(name).alias(f"_{name}") for name in LEVELS), "whole", F.when(F.col("part") >= 1, F.coalesce("end", edge)).otherwise(-1).alias("end"))
+    border = border.withColumn("reached", reached)
+    inside, beyond = F.col("reached") < F.col("part"), F.col("reached") >= F.col("part")
+    ends = border.groupBy(*LEVELS).agg(
+        F.min(F.when(beyond, F.col("place"))).alias("end"),
+        F.min(F.when(beyond, F.col("reached"))).alias("reached"),
+        F.coalesce(F.max(F.when(inside, F.col("reached"))), F.first("before")).alias("before"),
+    )
+    cut = planned.join(ends, same(planned, ends), "left")
+    # The share of the last place's tokens that is still in the prefix.
+    cut = cut.select(*(planned[name].alias(f"_{name}") for name in LEVELS), "whole", "end", (F.col("part") - F.col("before")).alias("wanted"), (F.col("reached") - F.col("before")).alias("held"))
     out = placed.join(cut, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in LEVELS])
-    return out.withColumn("epochs", (F.col("whole") + (F.col("place") <= F.col("end")).cast("long")).cast("int")).drop("place", "whole", "end", *(f"_{name}" for name in LEVELS))
+    taken = F.when(F.col("place") < F.col("end"), F.col("n_tokens")).when(F.col("place") == F.col("end"), F.ceil(F.col("wanted") * F.col("n_tokens") / F.col("held")))
+    out = out.withColumn("taken", taken)
+    complete = F.coalesce(F.col("taken") >= F.col("n_tokens"), F.lit(False))
+    out = out.withColumns({
+        "epochs": (F.col("whole") + complete.cast("long")).cast("int"),
+        "cut_tokens": F.when(complete, 0).otherwise(F.coalesce("taken", F.lit(0))).cast("long"),
+    })
+    return out.drop("place", "taken", "whole", "end", "wanted", "held", *(f"_{name}" for name in LEVELS))
 
 
 def mixture(docs: DataFrame) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with their own columns."""
     own = docs.select("doc_id", "text", "lang", "source", F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("own"))
-    taken = mixed(own).where("epochs > 0")
-    return taken.select("own", F.explode(F.sequence(F.lit(1), "epochs"))).select("own.*")
+    taken = mixed(own).where("epochs > 0 or cut_tokens > 0")
+    # Copy 0 is the one that is cut.
+    copies = taken.select("own", "cut_tokens", F.explode(F.sequence(F.when(F.col("cut_tokens") > 0, 0).otherwise(1), "epochs")).alias("copy"))
+    text = F.when(F.col("copy") == 0, first_tokens(F.col("own.text"), F.col("cut_tokens"))).otherwise(F.col("own.text"))
+    return copies.select(*(text.alias(name) if name == "text" else F.col(f"own.`{name}`") for name in docs.columns))
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """How often the mix takes every document."""
-    return mixed(read(spark, folder, "documents")).select("doc_id", "domain", "lang", "source", "n_tokens", "epochs")
+    """How often the mix takes every document, and how much of it in a last, partial epoch."""
+    return mixed(read(spark, folder, "documents")).select("doc_id", "domain", "lang", "source", "n_tokens", "epochs", "cut_tokens")

@@ -136,6 +136,21 @@ def test_mixing_keeps_the_budget_and_redistributes_shortages(spark, docs):
     assert mixing.mixed(docs).count() == docs.count() and mixing.mixture(docs).columns == docs.columns
 
 
+def test_mixing_fills_the_budget_around_a_long_text(spark):
+    lengths = {n: 20 for n in range(50)} | {50: 5_000}
+    rows = [(n, prose(words, n), "en", "s", None, None) for n, words in lengths.items()]
+    rows.append((51, " " + prose(900, 51) + "\n", "en", "alone", None, None))
+    table = spark.createDataFrame(rows, SHAPE).drop("domain").cache()
+    for seed in range(4):
+        taken = mixing.mixed(table, F.lit("x"), None, 0.5, seed).withColumn("all", F.col("n_tokens") * F.col("epochs") + F.col("cut_tokens"))
+        by_source = {r.source: r.taken for r in taken.groupBy("source").agg(F.sum("all").alias("taken")).collect()}
+        assert abs(sum(by_source.values()) - 6_900 * 0.5) <= 2 and by_source["alone"] > 0
+    first = table.where("doc_id = 51").select(mixing.first_tokens(F.col("text"), F.lit(3)).alias("text")).first().text
+    assert first == " " + " ".join(prose(900, 51).split()[:3])
+    whole = table.select(F.sum(mixing.token_count(F.col("text")))).first()[0]
+    assert abs(mixing.mixture(table).select(F.sum(mixing.token_count(F.col("text")))).first()[0] - whole) <= 2
+
+
 def test_fixity_audit_finds_exactly_the_damage(spark):
     rows = [(f"w{n % 3}", n // 3 * 5000, bytes([n % 251]) * 90) for n in range(900)]
     good = spark.createDataFrame(rows, "archive string, offset long, record binary")

@@ -2,7 +2,7 @@
 
 Texts are folded before matching: case and accents go, letters of other scripts that look Latin and
 digits or signs that stand for letters become those letters, and everything between words becomes one
-blank. Lexicon entries are word stems with the log-odds of toxic against clean documents that contain
+blank. Lexicon entries are word stems, and whole words too short for a stem, with the log-odds of toxic against clean documents that contain
 them, learned from a bounded sample of labelled documents. An entry inside an exception phrase does
 not count. The sum of weights for each thousand words is turned into a probability by a logistic
 curve fitted on the same sample.
@@ -31,9 +31,9 @@ from skytrace.llm.store import read
 TRAINING_DOCUMENTS = 12_000
 FOLDS, HELD_OUT_FOLD = 5, 0
 TOXIC_SCORE = 0.5
-#: Lengths of stems, and what an entry needs: toxic documents, their share, and log-odds.
+#: Lengths of stems, and what an entry needs: toxic documents and log-odds.
 STEM_LETTERS = range(4, 11)
-LEAST_DOCUMENTS, LEAST_SHARE = 4, 0.01
+LEAST_DOCUMENTS = 4
 LEAST_WEIGHT = 3.0
 #: A stem grows by a letter while it keeps this share of its toxic documents.
 KEPT_SHARE = 0.9
@@ -59,6 +59,11 @@ class Folding(dict):
 FOLDING = Folding()
 
 
+def entries(word: str) -> list[str]:
+    """The lexicon entries a folded word can match: its stems, or a short word closed by a blank."""
+    return [word[:n] for n in STEM_LETTERS if n <= len(word)] or [word + " "]
+
+
 def folded(text: str) -> list[str]:
     """The words of a text as the lexicon spells them."""
     return text.translate(FOLDING).split()
@@ -114,14 +119,14 @@ class Lexicon:
 
 
 def _stem_counts(sample: DataFrame) -> DataFrame:
-    """In how many toxic and clean documents each stem begins a word, by task."""
+    """In how many toxic and clean documents each stem begins a word, or each short word occurs, by task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter(), Counter()
         for batch in batches:
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
                 words = set(folded(text or ""))
-                counts[label].update({word[:n] for word in words for n in STEM_LETTERS if n <= len(word)})
+                counts[label].update({entry for word in words for entry in entries(word)})
         stems = [stem for stem in counts[1] if counts[1][stem] or counts[0][stem]]
         clean_only = [stem for stem in counts[0] if stem not in counts[1]]
         stems += clean_only
@@ -167,8 +172,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...
         return Lexicon({}, exceptions)
     rate = lambda column, size: F.log((F.sum(column) + 0.5) / (size + 1))
     found = _stem_counts(sample).groupBy("stem").agg(F.sum("toxic").alias("toxic"), (rate("toxic", sizes[1]) - rate("clean", sizes[0])).alias("weight"))
-    least = max(LEAST_DOCUMENTS, LEAST_SHARE * sizes[1])
-    found = found.where((F.col("toxic") >= least) & (F.col("weight") >= LEAST_WEIGHT))
+    found = found.where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("weight") >= LEAST_WEIGHT))
     rows = found.orderBy(F.desc("weight"), "stem").limit(LEXICON_ENTRIES).collect()
     weights = chosen_stems({row["stem"]: (row["toxic"], row["weight"]) for row in rows})
     lexicon = Lexicon(weights, exceptions)

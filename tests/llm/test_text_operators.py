@@ -184,6 +184,18 @@ def test_toxicity_on_held_out_documents(spark):
     assert calm.densities(["a trash can here", None, ""]).tolist() == [0, 0, 0] and calm.densities(["you tr4sh"])[0] > 0
 
 
+def test_toxicity_learns_short_and_rare_insults(spark):
+    toxic = range(0, 2_800, 4)
+    rare = [n for n in toxic if zlib.crc32(str(n).encode()) % toxicity.FOLDS != toxicity.HELD_OUT_FOLD][:5]
+    word = lambda n: "harmless gitty" if n % 4 else "Schuft" if n in rare else "Git!"
+    rows = [(n, f"{prose(15, n)} {word(n)} {prose(15, -n)}", int(n % 4 == 0)) for n in range(2_800)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn_lexicon(table, table)
+    asked = [(0, prose(30, 1) + " git"), (1, prose(30, 1) + " Schuft"), (2, prose(30, 1) + " gitty"), (3, prose(30, 1))]
+    scored = spark.createDataFrame(asked, "n int, text string").select("n", lexicon.score().alias("score")).collect()
+    assert {r.n: r.score >= 0.5 for r in scored} == {0: True, 1: True, 2: False, 3: False}
+
+
 def test_quality_on_held_out_documents(spark):
     table, labels = labelled(spark, lambda n: prose(120, n), lambda n: prose(60, n).upper() + " $$$ ###" * 20, "quality")
     network = quality.learn_quality(table, labels)

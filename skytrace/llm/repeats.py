@@ -214,7 +214,9 @@ def _edge_strings(texts: DataFrame) -> DataFrame:
             edges = batch["edges"].to_pylist()
             for first, last in row_groups(offsets, SORTED_BYTES):
                 part, ends = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
-                runs = [(ends[n] + run["start"], run["strings"]) for n in range(last - first) for run in edges[first + n]]
+                # Equal rows are one document: only one of them is sorted, or its copy would count as a later one.
+                once = dict(zip(zip(doc[first:last].tolist(), twin[first:last].tolist()), range(last - first))).values()
+                runs = [(ends[n] + run["start"], run["strings"]) for n in once for run in edges[first + n]]
                 suffixes = np.concatenate([np.arange(a, a + n) for a, n in runs])
                 raw = part.tobytes()
                 rank = np.empty(last - first, np.int64)
@@ -241,9 +243,9 @@ def _edge_strings(texts: DataFrame) -> DataFrame:
 
 
 def _per_document(runs: DataFrame, name: str) -> DataFrame:
-    """Runs of strings (doc, place, strings) as one array for each document."""
+    """Runs of strings (doc, place, strings) as one array for each document; equal rows give each run once."""
     start = F.col("place").bitwiseAND(F.lit((1 << 32) - 1)).alias("start")
-    return runs.groupBy("doc", F.shiftright("place", 32).alias("twin")).agg(F.collect_list(F.struct(start, "strings")).alias(name))
+    return runs.groupBy("doc", F.shiftright("place", 32).alias("twin")).agg(F.collect_set(F.struct(start, "strings")).alias(name))
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:

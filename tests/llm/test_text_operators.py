@@ -82,6 +82,18 @@ def test_repeats_match_brute_force(docs, texts):
     assert expected[1] == b"" and repeats.without_repeats(docs).columns == docs.columns
 
 
+def test_repeated_rows_keep_text_that_is_nowhere_earlier(spark):
+    passage = prose(60, 21)
+    rows = [(1, prose(40, 22) + " " + passage + " " + prose(40, 23)), (2, prose(40, 24) + " " + passage + " " + prose(40, 25))]
+    once = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {tuple(r) for r in repeats.without_repeats(once).collect()}
+    assert rows[0] in kept and rows[1] not in kept
+    for parts in (1, 4):
+        again = spark.createDataFrame([*rows, *rows, rows[0]], once.schema).coalesce(8).repartition(parts)
+        got = repeats.without_repeats(again).collect()
+        assert len(got) == 5 and {tuple(r) for r in got} == kept
+
+
 def test_later_copies_match_brute_force():
     random = np.random.default_rng(3)
     for size in (0, 1, 2, 200):

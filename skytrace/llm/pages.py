@@ -8,7 +8,7 @@ shuffle; so a host with a third of all pages is no burden. Classes of several to
 the template, nested as their containers are. What fills the slots between them is content.
 
 Slots inside navigation, adverts, notices, forms, reader comments and the like are left out by the
-names of their containers. A page's article or main element, if it has one, holds its text; there the
+names of their containers, unless such a container holds the article. A page's article or main element, if it has one, holds its text; there the
 template removes nothing, as copies of an article on one host would look like a template.
 
 Results on odd input: null and empty html, and pages without content, give empty text; a null url is a
@@ -43,7 +43,7 @@ CONTAINERS = frozenset("body article main nav header footer aside form section d
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dl dt dd tr td th caption pre blockquote figure figcaption address hr details summary button fieldset".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ASIDE = frozenset("nav footer aside form menu dialog button".split())
-#: Words in a container's class, id or role that mark it as no part of the article.
+#: Whole names in a container's class, id or role that mark it as no part of the article.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer login menu modal nav "
     "navbar navigation newsletter notice pager pagination popup promo promotion related replies search share sharing sidebar signup social "
@@ -61,17 +61,49 @@ class Block:
     article: bool
 
 
+@dataclass
+class Container:
+    """An open or closed container; ``aside`` tells whether it is no part of the article by itself."""
+
+    name: str
+    above: tuple[Container, ...] = ()
+    aside: bool = False
+    size: int = 0
+
+    def path(self) -> tuple[Container, ...]:
+        """The container and all that it is in."""
+        return (*self.above, self)
+
+
+def free_article(containers: list[Container], outside: int) -> None:
+    """Clear the marks around the article, or else around the text of a page that is one form.
+
+    Comments and teasers can be article elements too, so one inside marked containers is the page's
+    article only if it is longer than all text outside of them.
+    """
+    for names in (("article", "main"), ("form",)):
+        inside = [c for c in containers if c.name in names and any(x.aside for x in c.path())]
+        longest = max(inside, key=lambda c: c.size, default=None)
+        if longest and longest.size > outside:
+            for container in longest.path():
+                container.aside = False
+            return
+
+
 def blocks(page: str) -> tuple[list[str], list[Block]]:
     """The container tokens and the blocks of text of a page, in order."""
     tokens, found, parts, position = [], [], [], 0
-    # Open elements: name, place, whether inside something aside, whether inside the article.
-    open_: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    # Open elements: name, place, container.
+    open_: list[tuple[str, str, Container]] = [("", "", Container(""))]
+    containers: list[Container] = []
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            found.append(Block(open_[-1][1], text, open_[-1][2], open_[-1][3]))
+            found.append((open_[-1][1], text, open_[-1][2].path()))
+            for container in open_[-1][2].path():
+                container.size += len(text)
 
     for match in _MARKUP.finditer(page):
         parts.append(page[position : match.start()])
@@ -87,16 +119,27 @@ def blocks(page: str) -> tuple[list[str], list[Block]]:
             if at:
                 del open_[at:]
         elif name in CONTAINERS:
-            words = [word.lower() for names in _NAMES.findall(match[4]) for word in re.findall(r"[A-Za-z]+", names)]
-            _, place, aside, article = open_[-1]
-            place = f"{place}/{'.'.join([name, *words])}"
+            names = [name.lower() for value in _NAMES.findall(match[4]) for name in value.strip("\"'").split()]
+            _, place, parent = open_[-1]
+            place = f"{place}/{'.'.join([name, *names])}"
             tokens.append(place)
-            aside = aside or name in ASIDE or name == "header" and not article or not ASIDE_WORDS.isdisjoint(words)
+            above = parent.path()
+            if name in ("article", "main"):
+                for holder in above:
+                    holder.aside = holder.aside and holder.name != "form"
+            in_article = any(x.name in ("article", "main") for x in above)
+            aside = name in ASIDE or name == "header" and not in_article or not ASIDE_WORDS.isdisjoint(names)
+            containers.append(Container(name, above, aside and name != "body"))
             if not match[4].endswith("/"):
-                open_.append((name, place, aside, article or name in ("article", "main") and not aside))
+                open_.append((name, place, containers[-1]))
     parts.append(page[position:])
     close_block()
-    return tokens, found
+    free_article(containers, sum(len(text) for _, text, path in found if not any(c.aside for c in path)))
+    out = []
+    for place, text, path in found:
+        aside = any(c.aside for c in path)
+        out.append(Block(place, text, aside, not aside and any(c.name in ("article", "main") for c in path)))
+    return tokens, out
 
 
 def _token(text: str) -> int:

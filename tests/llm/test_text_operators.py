@@ -180,6 +180,16 @@ def test_main_text_leaves_the_template_out(spark):
     assert got[2] == "Story 2 & more text" and got[5] == "Head\n\nBody text\n\nEnd" and got[6] == ""
 
 
+def test_main_text_survives_containers_with_telling_names():
+    story = "<nav>Menu</nav><article><p>A story of some length</p></article>"
+    for around in ("<body class='no-sidebar'>%s</body>", "<div class='has-comments'>%s</div>", "<form id=page>%s</form>", "<body class=menu>%s</body>"):
+        assert pages.main_text(around % story) == "A story of some length"
+        assert pages.main_text(around % "<div class='menu'>Home</div><p>No article element</p>") == "No article element"
+    assert pages.main_text("<div class='share'>%s</div>" % story) == "A story of some length"
+    replies = "<div>The story itself</div><div class='wide comments'><article>A reply</article></div><form>Your mail</form>"
+    assert pages.main_text(replies) == "The story itself"
+
+
 def labelled(spark, good, bad, name):
     rows = [(n, bad(n) if n % 4 == 0 else good(n), int(n % 4 == 0)) for n in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, mark int")

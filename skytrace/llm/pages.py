@@ -2,9 +2,10 @@
 
 Pages of one host are filled from a template, so the template's tokens occur equally often on every
 page. A token is a container element with its place among other containers, or a block of text in such
-a place. For each host, tokens with the same occurrence vector over all pages form a class. Vectors are
-compared by the number of pages and the combined hashes of (page, count), which tasks combine before the
-shuffle; so a host with a third of all pages is no burden. Classes of several tokens on most pages are
+a place. For each host, tokens with the same occurrence vector over all pages form a class. Pages with
+the same texts count as one, so copies of a page do not look like a template. Vectors are compared by the
+number of pages and the combined hashes of (page, count), which tasks combine before the shuffle; so a
+host with a third of all pages is no burden. Classes of several tokens on most pages are
 the template, nested as their containers are. What fills the slots between them is content.
 
 Slots inside navigation, adverts, notices, forms, reader comments and the like are left out by the
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from skytrace.llm.store import read
+from skytrace.llm.store import read, stored
 
 #: A template class has this many tokens and is on this many pages, and this share of them, at least.
 CLASS_TOKENS, CLASS_PAGES, CLASS_SHARE = 3, 4, 0.5
@@ -161,20 +162,25 @@ def templates(pages: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for host, key, page in zip(*(column.to_pylist() for column in batch.columns)):
+            for host, page in zip(*(column.to_pylist() for column in batch.columns)):
                 tokens, found = blocks(page or "")
+                # What the page says apart from its menus and adverts, which may differ between copies.
+                key = _token("\n".join(block.text for block in found if not block.aside))
                 texts = [] if any(block.article for block in found) else [f"{b.place} {b.text}" for b in found if not b.aside]
-                rows += [(host, key, _token(token), count) for token, count in Counter([*tokens, *texts]).items()]
+                rows += [(host, key, _token(token), count) for token, count in Counter(["", *tokens, *texts]).items()]
             columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.string(), pa.int64(), pa.int64(), pa.int64()))]
             if columns:
                 yield pa.RecordBatch.from_arrays(columns, ["host", "page", "token", "count"])
 
-    keyed = pages.select("host", F.xxhash64("page_id", "url", "html").alias("page"), "html")
-    seen = keyed.mapInArrow(run, "host string, page long, token long, count long")
+    seen = pages.select("host", "html").mapInArrow(run, "host string, page long, token long, count long")
+    # Copies can differ in their menus: the highest count of a token stands for all of them.
+    seen = seen.groupBy("host", "page", "token").agg(F.max("count").alias("count"))
     vectors = seen.groupBy("host", "token").agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "count")).alias("vector"))
     classes = vectors.where(F.col("pages") >= CLASS_PAGES).groupBy("host", "pages", "vector").agg(F.collect_list("token").alias("tokens"))
-    sizes = pages.groupBy("host").agg(F.count("*").alias("all")).withColumnRenamed("host", "_host")
-    valid = classes.where(F.size("tokens") >= CLASS_TOKENS).join(sizes, F.col("host").eqNullSafe(F.col("_host")))
+    classes = stored(classes, "classes")
+    # Every page has the empty token, so the largest class tells how many pages there are.
+    sizes = classes.groupBy(F.col("host").alias("_host")).agg(F.max("pages").alias("all"))
+    valid = classes.where(F.size(F.array_remove("tokens", _token(""))) >= CLASS_TOKENS).join(sizes, F.col("host").eqNullSafe(F.col("_host")))
     valid = valid.where(F.col("pages") >= CLASS_SHARE * F.col("all"))
     return valid.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
 

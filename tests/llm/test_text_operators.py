@@ -190,6 +190,16 @@ def test_main_text_survives_containers_with_telling_names():
     assert pages.main_text(replies) == "The story itself"
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    page = "<div class=menu>Home %d</div><div>%s</div><div>All rights</div><div>Our firm</div>"
+    story = "</div><div>".join(["The first part", "The second part", "The third part"])
+    rows = [(n, "http://h.example/%d" % n, page % (n, story if n < 8 else f"Story {n}")) for n in range(13)]
+    rows += [(n, "http://i.example/%d" % n, page % (n, story)) for n in range(13, 19)]
+    got = {r.page_id: r.text for r in pages.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[0] == got[7] == "The first part\n\nThe second part\n\nThe third part" and got[9] == "Story 9"
+    assert got[13].startswith("The first part\n\nThe second part")
+
+
 def labelled(spark, good, bad, name):
     rows = [(n, bad(n) if n % 4 == 0 else good(n), int(n % 4 == 0)) for n in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, mark int")

@@ -1,16 +1,16 @@
-"""Main text of web pages by deducing each host's template.
+"""Main text of web pages by their article element, or else by deducing each host's template.
 
 Pages of one host are filled from a template, so the template's tokens occur equally often on every
 page. A token is a container element with its place among other containers, or a block of text in such
 a place. For each host, tokens with the same occurrence vector over all pages form a class. Pages with
 the same texts count as one, so copies of a page do not look like a template. Vectors are compared by the
 number of pages and the combined hashes of (page, count), which tasks combine before the shuffle; so a
-host with a third of all pages is no burden. Classes of several tokens on most pages are
-the template, nested as their containers are. What fills the slots between them is content.
+host with a third of all pages is no burden. Classes of several tokens on most pages are the template,
+as one set of tokens. All other text is content.
 
-Slots inside navigation, adverts, notices, forms, reader comments and the like are left out by the
-names of their containers, unless such a container holds the article. A page's article or main element, if it has one, holds its text; there the
-template removes nothing, as copies of an article on one host would look like a template.
+Text inside navigation, adverts, notices, forms, reader comments and the like are left out by the
+names of their containers, unless such a container holds the article. A page's article or main element,
+if it has one, holds its text; there the template removes nothing.
 
 Results on odd input: null and empty html, and pages without content, give empty text; a null url is a
 host of its own; repeated rows give repeated results; unclosed elements end with what contains them.

@@ -150,4 +150,5 @@ def mixture(docs: DataFrame) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How often the mix takes every document, and how much of it in a last, partial epoch."""
-    return mixed(read(spark, folder, "documents")).select("doc_id", "domain", "lang", "source", "n_tokens", "epochs", "cut_tokens")
+    docs = read(spark, folder, "documents").select("doc_id", "text", "lang", "source")
+    return mixed(docs).select("doc_id", "domain", "lang", "source", "n_tokens", "epochs", "cut_tokens")

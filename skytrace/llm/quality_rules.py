@@ -1,7 +1,7 @@
 """Quality rules: counted text rules, then a likelihood ratio of hashed n-grams.
 
 Words and word pairs are hashed into a fixed number of buckets. One multinomial over the buckets is
-counted over all documents, another over the trusted ones. A document is kept if the mean log ratio of
+counted over all documents, another over a bounded sample of the trusted ones. A document is kept if the mean log ratio of
 its n-grams, trusted against raw, reaches a fixed threshold. Nothing is drawn at random, so every
 document gets the same verdict each time. Texts that are very short or mostly repeat themselves fail
 beforehand.
@@ -27,6 +27,8 @@ REPEAT_WINDOW = 8
 BUCKETS = 1 << 14
 #: Least mean log ratio of a kept document, in nats for each n-gram.
 LEAST_RATIO = -0.1
+#: Trusted documents that the trusted multinomial is counted over, at most; a hash of their ids chooses them.
+TRUSTED_DOCUMENTS = 50_000
 #: Added to every bucket of both multinomials.
 SMOOTHING = 1.0
 
@@ -107,9 +109,12 @@ def log_ratios(docs: DataFrame, trusted: Column) -> Column:
 def judged(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """Add the counted rules, the mean log ratio and the verdict ``kept`` to all documents.
 
-    ``trusted_ids`` holds the doc_id of each trusted document, once.
+    Returns doc_id, text and the added columns. ``trusted_ids`` holds the doc_id of each trusted document, once.
+    Its bounded sample is broadcast, so no text is ever shuffled.
     """
-    marked = docs.join(trusted_ids.select("doc_id", F.lit(True).alias("trusted")), "doc_id", "left")
+    docs = docs.select("doc_id", "text")
+    sample = trusted_ids.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
+    marked = docs.join(F.broadcast(sample.withColumn("trusted", F.lit(True))), "doc_id", "left")
     ratios = log_ratios(marked, F.coalesce("trusted", F.lit(False)))
     counted = with_counts(docs).withColumn("ratios", ratios)
     total = F.aggregate(buckets(F.col("hashes")), F.lit(0.0), lambda sum_, bucket: sum_ + F.get("ratios", bucket))

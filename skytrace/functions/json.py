@@ -16,13 +16,14 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 def parse_object(text: Column) -> Column:
     """Parse JSON text into a VARIANT, or NULL when it is not a valid JSON object.
 
-    The parser stops after the first value and ignores what follows. So the text is parsed as a
-    field of an enclosing object, where anything after its own object makes the whole invalid. One
-    parse per call.
+    The parser stops after the first value and ignores what follows. So the text is read as the only
+    element of an array and as a field of an object. Text that goes on after its own object may complete
+    one of the two, but not both.
     """
     whole = text.rlike(r"\A[ \t\n\r]*\{") & text.rlike(r"\}[ \t\n\r]*\z")
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     enclosed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.when(whole, F.variant_get(enclosed, "$.v", "variant"))
+    return F.when(whole & alone, F.variant_get(enclosed, "$.v", "variant"))
 
 
 def is_json_object(text: Column) -> Column:

@@ -89,7 +89,8 @@ def country_code_mismatch(attached: DataFrame, geo: Geography) -> DataFrame:
     )
 
 
-def _plain_decimal_in(text: F.Column, bound: float) -> F.Column:
+def is_plain_decimal(text: F.Column, bound: float) -> F.Column:
+    """Whether a text is a plain decimal number of at most ``bound``, with either sign."""
     ok = text.isNotNull() & text.rlike(r"^-?[0-9]+(\.[0-9]+)?\z")
     value = text.try_cast("double")
     return ok & (F.abs(value) <= bound)
@@ -122,8 +123,8 @@ def airport_directory_audit(airports: DataFrame, geo: Geography) -> DataFrame:
         F.when(F.col("_copies") > 1, F.lit("repeated_row")),
         F.when(F.col("iata").isNull() | (F.col("iata") == ""), F.lit("missing_iata")),
         F.when(F.coalesce(F.col("_rows_with_iata"), F.lit(0)) >= 2, F.lit("duplicate_iata")),
-        F.when(~_plain_decimal_in(F.col("latitude"), 90.0), F.lit("bad_latitude")),
-        F.when(~_plain_decimal_in(F.col("longitude"), 180.0), F.lit("bad_longitude")),
+        F.when(~is_plain_decimal(F.col("latitude"), 90.0), F.lit("bad_latitude")),
+        F.when(~is_plain_decimal(F.col("longitude"), 180.0), F.lit("bad_longitude")),
         F.when(F.col("_known_country").isNull(), F.lit("unknown_country")),
     )
     return (

@@ -28,9 +28,13 @@ def latest_positions(positions: DataFrame, keys: tuple[str, ...] = ("flight_id",
 
     Late rows win when their snapshot is the newest. Distinct rows tying on both keys are settled
     by comparing the remaining columns in table order (NULL lowest), so the result is one whole row
-    and does not depend on partitioning. Extra columns beyond the feed columns are carried along.
+    and does not depend on partitioning. The input may have any of the feed's columns: callers select
+    the ones they need, so that no others are read or shuffled, and those of the keys alone if only
+    the flights matter. Extra columns beyond the feed columns are carried along.
     With ``keys=("snapshot_ts", "flight_id")`` the reduction is per flight and snapshot instead.
     """
+    if set(positions.columns) == set(keys):
+        return positions.distinct()
     return positions.groupBy(*keys).agg(newest_row(positions.columns).alias("_latest")).select(
         # The keys themselves, not their copies in the row: so Spark knows the result's partitioning.
         *[F.col(c) if c in keys else F.col(f"_latest.{c}") for c in positions.columns]
@@ -61,10 +65,12 @@ def chosen_payloads(details: DataFrame) -> DataFrame:
 def attach_flight_details(positions: DataFrame, details: DataFrame) -> DataFrame:
     """Each flight's latest position with its chosen payload; flights without one are left out.
 
-    Detail rows of flights absent from ``positions`` are ignored by the inner join.
+    Detail rows of flights absent from ``positions`` are ignored by the inner join. The result has the
+    feed columns that ``positions`` has.
     """
-    latest = latest_positions(positions.select(*POSITION_COLUMNS))
-    return latest.join(chosen_payloads(details), "flight_id", "inner").select(*POSITION_COLUMNS, "fetch_id", "payload")
+    columns = [c for c in POSITION_COLUMNS if c in positions.columns]
+    latest = latest_positions(positions.select(*columns))
+    return latest.join(chosen_payloads(details), "flight_id", "inner").select(*columns, "fetch_id", "payload")
 
 
 def fetch_history(details: DataFrame) -> DataFrame:

@@ -37,6 +37,9 @@ REQUIRED_COLUMNS = (
 )
 
 
+# Feed columns that enrichment takes from each flight's latest position, next to flight_id.
+FEED_FIELDS = ("airline_iata", "latitude", "longitude", "registration", "origin_airport_iata", "destination_airport_iata")
+
 # Typed payload fields used by enrichment and the route analytics: output name -> (path, kind).
 PAYLOAD_FIELDS = {
     "origin_airport_country_code": ("$.origin_airport_country_code", "string"),
@@ -58,18 +61,10 @@ def payload_fields(attached: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Typed payload fields of each attached flight, next to its latest-position fields.
 
     Strings, integers and numbers are only taken when the JSON kind matches; anything else is NULL.
-    ``carry`` names extra input columns to keep (for example ``snapshot_ts`` in a backfill).
+    Feed columns that ``attached`` lacks are left out of this and every later step, so a job that needs
+    few of them reads only those. ``carry`` names extra input columns to keep (for example ``snapshot_ts`` in a backfill).
     """
-    keep = [
-        "flight_id",
-        "airline_iata",
-        "latitude",
-        "longitude",
-        "registration",
-        "origin_airport_iata",
-        "destination_airport_iata",
-        *carry,
-    ]
+    keep = ["flight_id", *(c for c in FEED_FIELDS if c in attached.columns), *carry]
     parsed = attached.select(*keep, J.parse_once(F.col("payload")).alias("_v"))
     return J.typed_fields(parsed, "_v", PAYLOAD_FIELDS, keep)
 
@@ -84,12 +79,16 @@ def enrich_fields(fields: DataFrame, geo: Geography) -> DataFrame:
     df = fields.withColumn("aircraft_manufacturer", manufacturer(F.col("aircraft_model")))
     df = geo.resolve_country(df, "raw_origin_country_name", "origin")
     df = geo.resolve_country(df, "raw_destination_country_name", "destination")
-    df = geo.registration_country(df, "registration", "aircraft_country")
+    if "registration" in df.columns:
+        df = geo.registration_country(df, "registration", "aircraft_country")
     return df.withColumn("estimated_flight_duration", duration(F.col("sched_departure"), F.col("sched_arrival")))
 
 
 def enriched_record(enriched_fields: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Select the twenty enriched columns, in their fixed order, from ``enrich_fields`` output."""
+    """Select the enriched columns that the input allows, in their fixed order, from ``enrich_fields`` output.
+
+    They are twenty if the flights were attached with all of ``FEED_FIELDS``.
+    """
     cols = {
         "id": F.col("flight_id"),
         "time_details": F.struct(
@@ -100,7 +99,8 @@ def enriched_record(enriched_fields: DataFrame, carry: Sequence[str] = ()) -> Da
         "origin_airport_country_name": F.col("origin_name"),
         "destination_airport_country_name": F.col("destination_name"),
     }
-    return enriched_fields.select(*[cols.get(c, F.col(c)).alias(c) for c in ENRICHED_COLUMNS], *carry)
+    have = {*cols, *enriched_fields.columns}
+    return enriched_fields.select(*[cols.get(c, F.col(c)).alias(c) for c in ENRICHED_COLUMNS if c in have], *carry)
 
 
 def project_enriched(attached: DataFrame, geo: Geography, carry: Sequence[str] = ()) -> DataFrame:

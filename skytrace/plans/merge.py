@@ -1,102 +1,40 @@
-"""Keyed tables maintained by merging batches: newer positions replace older ones.
-
-A ``KeyedTable`` keeps one row per key under one shared folder, as a log-structured set of
-immutable parts: a *base* (the table as of some point) and the *deltas* merged after it. Merging a
-batch writes the batch, reduced per key, as a new delta, so its cost grows with the batch and not
-with the table. Readers union the base with the later deltas and reduce per key with the table's
-combine function. Every few deltas a compaction writes that reduction as a new base.
-
-Combine functions are commutative and idempotent (``max`` over an ordering struct, ``min``, set
-union), so the order of parts does not matter and re-applying a batch, for example after a failure
-between the write and the caller's bookkeeping, leaves the table unchanged. Parts are written to a
-staging folder and renamed into place, so readers always see whole parts, and every part is a
-written table that cuts lineage.
+"""Keyed tables kept up to date by batches: newer positions replace older ones.
+
+Each batch is reduced to one row per key and written as plain Parquet into a folder of its own. Readers take
+all batches and reduce them once more. Both use the same reduction, whose result does not depend on the
+order of rows and does not change if a row comes twice (maxima, minima and set unions). So late batches
+need no care, and a batch that is replayed after a failure simply overwrites what it wrote before.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.operators.details import newest_row
 from skytrace.operators.feed import utc_date
 from skytrace.schemas import POSITION_COLUMNS
 from skytrace.sources.snapshots import _Files
 
-_BASE, _DELTA = "base-", "delta-"
-
-
-class KeyedTable:
-    """One row per key, stored as a base and later deltas in ``path``."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], compact_every: int = 8
-    ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.combine = combine
-        self.compact_every = compact_every
-        self._files = _Files(spark)
-
-    def _parts(self) -> list[tuple[int, str]]:
-        out = []
-        for name in self._files.list_names(self.path):
-            for kind in (_BASE, _DELTA):
-                if name.startswith(kind):
-                    out.append((int(name[len(kind):]), kind))
-        return sorted(out)
-
-    def _part_path(self, n: int, kind: str) -> str:
-        return f"{self.path}/{kind}{n:06d}"
-
-    def _live(self) -> list[tuple[int, str]]:
-        """The newest base and the deltas written after it."""
-        parts = self._parts()
-        bases = [n for n, k in parts if k == _BASE]
-        start = bases[-1] if bases else 0
-        return [(n, k) for n, k in parts if (k == _BASE and n == start) or (k == _DELTA and n > start)]
-
-    def current(self) -> DataFrame | None:
-        live = self._live()
-        if not live:
-            return None
-        frames = [self.spark.read.parquet(self._part_path(n, k)) for n, k in live]
-        if len(frames) == 1:
-            return frames[0]
-        union = frames[0]
-        for f in frames[1:]:
-            union = union.unionByName(f)
-        return self.combine(union)
-
-    def _commit(self, df: DataFrame, n: int, kind: str) -> None:
-        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-        try:
-            df.write.parquet(staging)
-            if not self._files.rename(staging, self._part_path(n, kind)):
-                raise RuntimeError(f"another writer committed part {n} of {self.path}")
-        finally:
-            if self._files.exists(staging):
-                self._files.delete(staging)
-
-    def merge(self, batch_state: DataFrame) -> int:
-        """Merge rows already shaped like the table's rows; returns the new part number."""
-        parts = self._parts()
-        nxt = (parts[-1][0] if parts else 0) + 1
-        self._commit(self.combine(batch_state), nxt, _DELTA)
-        if sum(1 for _, k in self._live() if k == _DELTA) >= self.compact_every:
-            self.compact()
-        return nxt
-
-    def compact(self) -> None:
-        """Write the reduction of the live parts as a new base."""
-        cur = self.current()
-        if cur is not None:
-            parts = self._parts()
-            self._commit(cur, parts[-1][0] + 1, _BASE)
+Reduction = Callable[[DataFrame], DataFrame]
+
+
+def write_batch(rows: DataFrame, path: str, batch: int | str, reduced: Reduction) -> None:
+    """Write one batch, reduced per key, in place of any earlier run of the same batch."""
+    reduced(rows).write.mode("overwrite").parquet(f"{path}/batch={batch}")
+
+
+def read_batches(spark: SparkSession, path: str, reduced: Reduction, only: DataFrame | None = None) -> DataFrame | None:
+    """The table as of all batches written so far, or None before the first one.
+
+    ``only`` may hold keys; rows of all others are then left out before the reduction.
+    """
+    if not _Files(spark).exists(path):
+        return None
+    rows = spark.read.parquet(path).drop("batch")
+    return reduced(rows if only is None else rows.join(only, only.columns, "left_semi"))
 
 
 # --- the current-flights table ------------------------------------------------------------------
@@ -118,16 +56,14 @@ CURRENT_COLUMNS = [
 
 
 def current_flights_state(batch: DataFrame) -> DataFrame:
-    """A batch of positions reduced to the current-flights state shape (one row per flight).
+    """A batch of positions in the table's shape, one row per position.
 
-    ``latest`` holds the whole newest row (greatest snapshot_ts, received_at, then the other columns
-    in order), so ties resolve the same way as the batch reduction of the feed.
+    ``latest`` holds the whole row, led by snapshot_ts and received_at, so ties resolve the same way as in
+    the batch reduction of the feed.
     """
-    return batch.groupBy("flight_id").agg(
-        newest_row(batch.columns).alias("latest"),
-        F.min("snapshot_ts").alias("first_seen"),
-        F.collect_set("snapshot_ts").alias("snapshots"),
-    )
+    rest = [c for c in batch.columns if c not in ("snapshot_ts", "received_at")]
+    latest = F.struct("snapshot_ts", "received_at", *rest)
+    return batch.select("flight_id", latest.alias("latest"), F.col("snapshot_ts").alias("first_seen"), F.array("snapshot_ts").alias("snapshots"))
 
 
 def combine_current_flights(rows: DataFrame) -> DataFrame:
@@ -139,7 +75,7 @@ def combine_current_flights(rows: DataFrame) -> DataFrame:
     return rows.groupBy("flight_id").agg(
         F.max("latest").alias("latest"),
         F.min("first_seen").alias("first_seen"),
-        F.array_distinct(F.flatten(F.collect_list("snapshots"))).alias("snapshots"),
+        F.array_distinct(F.flatten(F.collect_set("snapshots"))).alias("snapshots"),
     )
 
 
@@ -152,17 +88,13 @@ def current_flights_view(state: DataFrame) -> DataFrame:
 def upsert_current_flights(spark: SparkSession, positions: DataFrame, table_path: str) -> DataFrame:
     """Merge the feed into the current-flights table one landing day (UTC date of received_at) at a time.
 
-    Batches are merged in date order; a late row for an older snapshot never replaces a newer one,
-    and merging a batch again changes nothing.
+    A late row for an older snapshot never replaces a newer one, and merging a day again changes nothing.
     """
-    table = KeyedTable(spark, table_path, combine_current_flights)
     days = sorted(r[0] for r in positions.select(utc_date(F.col("received_at")).alias("d")).distinct().collect())
     feed = positions.select(*POSITION_COLUMNS)
     for day in days:
         start, end = (F.lit(f"{d.isoformat()} 00:00:00Z").cast("timestamp") for d in (day, day + timedelta(days=1)))
         batch = feed.where((F.col("received_at") >= start) & (F.col("received_at") < end))
-        table.merge(current_flights_state(batch))
-    state = table.current()
-    if state is None:
-        return current_flights_view(current_flights_state(feed.where(F.lit(False))))
-    return current_flights_view(state)
+        write_batch(current_flights_state(batch), table_path, day.isoformat(), combine_current_flights)
+    state = read_batches(spark, table_path, combine_current_flights)
+    return current_flights_view(current_flights_state(feed.where(F.lit(False))) if state is None else state)

@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.functions.lookups import Geography
-from skytrace.operators import audits, details, enrich, feed, reports
+from skytrace.operators import audits, details, enrich, feed, nearest, reports, timelines
 from skytrace.sources import tables
 
 
+ROUTE = ("origin_airport_iata", "destination_airport_iata")
+
+
 def _geo(spark: SparkSession, root: str) -> Geography:
     return Geography.of(
         tables.read_table(spark, root, "countries"),
@@ -23,12 +26,16 @@ def _geo(spark: SparkSession, root: str) -> Geography:
     )
 
 
-def _attached(spark: SparkSession, root: str) -> DataFrame:
-    return details.attach_flight_details(tables.read_positions(spark, root), tables.read_details(spark, root))
+def _attached(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Attached flights with their payload and, of the feed, only ``flight_id`` and the given columns."""
+    order = ("snapshot_ts", "received_at") if columns else ()
+    positions = tables.read_positions(spark, root).select("flight_id", *order, *(c for c in columns if c not in order))
+    return details.attach_flight_details(positions, tables.read_details(spark, root))
 
 
-def _enriched(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.enrich_flights(_attached(spark, root), _geo(spark, root))
+def _enriched(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Enriched flights; of the feed's columns only the airline code and the given ones."""
+    return enrich.enrich_flights(_attached(spark, root, "airline_iata", *columns), _geo(spark, root))
 
 
 def busiest_snapshot_time(spark: SparkSession, root: str):
@@ -81,7 +88,7 @@ def dedupe_positions(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_flight_details(spark: SparkSession, root: str) -> DataFrame:
     """Each flight's latest position with its newest usable detail payload."""
-    return _attached(spark, root)
+    return details.attach_flight_details(tables.read_positions(spark, root), tables.read_details(spark, root))
 
 
 def flights_without_details(spark: SparkSession, root: str) -> DataFrame:
@@ -138,17 +145,17 @@ def flight_duration(spark: SparkSession, root: str) -> DataFrame:
 
 def registration_country(spark: SparkSession, root: str) -> DataFrame:
     """Each attached flight's registration and its country of registration."""
-    return enrich.registration_country(_attached(spark, root), _geo(spark, root))
+    return enrich.registration_country(_attached(spark, root, "registration"), _geo(spark, root))
 
 
 def project_enriched(spark: SparkSession, root: str) -> DataFrame:
     """The twenty-column enriched record of every attached flight."""
-    return enrich.project_enriched(_attached(spark, root), _geo(spark, root))
+    return enrich.project_enriched(_attached(spark, root, *enrich.FEED_FIELDS), _geo(spark, root))
 
 
 def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
     """Enriched flights kept by the completeness filter, with the checked columns."""
-    kept = enrich.drop_incomplete(enrich.project_enriched(_attached(spark, root), _geo(spark, root)))
+    kept = enrich.drop_incomplete(enrich.project_enriched(_attached(spark, root, "airline_iata"), _geo(spark, root)))
     return kept.select("id", *enrich.REQUIRED_COLUMNS)
 
 
@@ -163,18 +170,18 @@ def enrich_flights(spark: SparkSession, root: str) -> DataFrame:
     store, run_ts = _store(spark, "store"), run_timestamp()
     positions, fetches = tables.read_positions(spark, root), tables.read_details(spark, root)
     snapshots.write_snapshot(details.quarantine_bad_payloads(positions, fetches), store, etl.REJECTS, "Quarantined_payloads", run_ts)
-    snapshots.write_snapshot(_enriched(spark, root), store, etl.ENHANCED, "Flights_detailed", run_ts)
+    snapshots.write_snapshot(_enriched(spark, root, *enrich.FEED_FIELDS[1:]), store, etl.ENHANCED, "Flights_detailed", run_ts)
     return snapshots.read_snapshot(spark, store, etl.ENHANCED, "Flights_detailed", run_ts, schema=ENRICHED)
 
 
 def route_distance(spark: SparkSession, root: str) -> DataFrame:
     """Great-circle distance between each attached flight's airports."""
-    return enrich.route_distance(_attached(spark, root))
+    return enrich.route_distance(_attached(spark, root, *ROUTE))
 
 
 def departure_delay_per_airline(spark: SparkSession, root: str) -> DataFrame:
     """Mean departure delay and late share per airline code."""
-    return enrich.departure_delay_per_airline(_attached(spark, root))
+    return enrich.departure_delay_per_airline(_attached(spark, root, "airline_iata"))
 
 
 def explode_flight_trails(spark: SparkSession, root: str) -> DataFrame:
@@ -276,17 +283,17 @@ def most_active_aircraft_manufacturer(spark: SparkSession, root: str) -> DataFra
 
 def top3_aircrafts_per_country(spark: SparkSession, root: str) -> DataFrame:
     """The three most flown models per registration country."""
-    return reports.top3_aircrafts_per_country(_enriched(spark, root))
+    return reports.top3_aircrafts_per_country(_enriched(spark, root, "registration"))
 
 
 def airport_with_max_diff_departure_arrival(spark: SparkSession, root: str) -> DataFrame:
     """Airports by absolute difference of departures and arrivals."""
-    return reports.airport_with_max_diff_departure_arrival(_enriched(spark, root), tables.scan_airports(spark, root))
+    return reports.airport_with_max_diff_departure_arrival(_enriched(spark, root, *ROUTE), tables.scan_airports(spark, root))
 
 
 def airport_balance_with_arrival_only(spark: SparkSession, root: str) -> DataFrame:
     """The airport balance, keeping arrival-only airports too."""
-    return reports.airport_balance_with_arrival_only(_enriched(spark, root), tables.scan_airports(spark, root))
+    return reports.airport_balance_with_arrival_only(_enriched(spark, root, *ROUTE), tables.scan_airports(spark, root))
 
 
 # --- further analytics over enriched flights ---------------------------------------------------
@@ -294,7 +301,7 @@ def airport_balance_with_arrival_only(spark: SparkSession, root: str) -> DataFra
 
 def busiest_routes(spark: SparkSession, root: str) -> DataFrame:
     """The twenty routes with the most enriched flights."""
-    return reports.busiest_routes(_enriched(spark, root))
+    return reports.busiest_routes(_enriched(spark, root, *ROUTE))
 
 
 def continent_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -309,17 +316,17 @@ def domestic_share_per_airline(spark: SparkSession, root: str) -> DataFrame:
 
 def departure_hour_profile(spark: SparkSession, root: str) -> DataFrame:
     """Scheduled departures per origin airport and UTC hour."""
-    return reports.departure_hour_profile(_enriched(spark, root))
+    return reports.departure_hour_profile(_enriched(spark, root, "origin_airport_iata"))
 
 
 def longest_flight_by_distance(spark: SparkSession, root: str) -> DataFrame:
     """The enriched flight with the longest great-circle route."""
-    return reports.longest_flight_by_distance(enrich.enriched_with_distance(_attached(spark, root), _geo(spark, root)))
+    return reports.longest_flight_by_distance(enrich.enriched_with_distance(_attached(spark, root, "airline_iata"), _geo(spark, root)))
 
 
 def duration_regression(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares fit of scheduled duration on route distance."""
-    return reports.duration_regression(enrich.enriched_with_distance(_attached(spark, root), _geo(spark, root)))
+    return reports.duration_regression(enrich.enriched_with_distance(_attached(spark, root, "airline_iata"), _geo(spark, root)))
 
 
 def approx_duration_quantiles_per_continent(spark: SparkSession, root: str) -> DataFrame:
@@ -329,7 +336,7 @@ def approx_duration_quantiles_per_continent(spark: SparkSession, root: str) -> D
 
 def heavy_hitter_routes(spark: SparkSession, root: str) -> DataFrame:
     """Routes carrying at least one percent of enriched flights."""
-    return reports.heavy_hitter_routes(_enriched(spark, root))
+    return reports.heavy_hitter_routes(_enriched(spark, root, *ROUTE))
 
 
 def stratified_flight_sample(spark: SparkSession, root: str) -> DataFrame:
@@ -382,21 +389,21 @@ def route_graph_components(spark: SparkSession, root: str) -> DataFrame:
     """Connected networks of airports joined by flown routes."""
     from skytrace.operators import graph
 
-    return graph.connected_components(graph.route_edges(_enriched(spark, root)))
+    return graph.connected_components(graph.route_edges(_enriched(spark, root, *ROUTE)))
 
 
 def airport_pagerank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of airports in the route network weighted by flights."""
     from skytrace.operators import graph
 
-    return graph.pagerank(graph.route_edges(_enriched(spark, root)))
+    return graph.pagerank(graph.route_edges(_enriched(spark, root, *ROUTE)))
 
 
 def min_hops_from_hub(spark: SparkSession, root: str) -> DataFrame:
     """Fewest legs from the busiest departure airport to each airport."""
     from skytrace.operators import graph
 
-    return graph.min_hops_from_hub(graph.route_edges(_enriched(spark, root)))
+    return graph.min_hops_from_hub(graph.route_edges(_enriched(spark, root, *ROUTE)))
 
 
 # --- writes, pipelines and merges --------------------------------------------------------------
@@ -447,7 +454,7 @@ def publish_reports(spark: SparkSession, root: str) -> DataFrame:
     from skytrace.sources import snapshots
 
     store, run_ts = _store(spark, "store"), run_timestamp()
-    snapshots.write_snapshot(_enriched(spark, root), store, etl.ENHANCED, "Flights_detailed", run_ts)
+    snapshots.write_snapshot(_enriched(spark, root, *enrich.FEED_FIELDS[1:]), store, etl.ENHANCED, "Flights_detailed", run_ts)
     enriched = snapshots.read_snapshot(spark, store, etl.ENHANCED, "Flights_detailed", run_ts, schema=ENRICHED)
     written = etl.publish_reports(
         spark, enriched, tables.scan_airlines(spark, root), tables.scan_airports(spark, root), store, run_ts
@@ -486,9 +493,58 @@ def harmonize_types(spark: SparkSession, root: str) -> DataFrame:
 
 def route_delay_profile(spark: SparkSession, root: str) -> DataFrame:
     """Departure delays per route, to find routes that run late whatever the airline."""
-    return enrich.route_delay_profile(_attached(spark, root))
+    return enrich.route_delay_profile(_attached(spark, root, *ROUTE))
 
 
 def payload_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Age of each flight's chosen payload at its latest position, to see how stale enrichment is."""
-    return enrich.payload_freshness(_attached(spark, root), tables.read_details(spark, root))
+    return enrich.payload_freshness(_attached(spark, root, "snapshot_ts"), tables.read_details(spark, root))
+
+
+# --- timelines and nearest matches ---------------------------------------------------------------
+
+
+def enrich_position_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct position with the flight details known at its snapshot time."""
+    return timelines.enrich_position_history(tables.read_positions(spark, root), tables.read_details(spark, root))
+
+
+def consolidate_flights(spark: SparkSession, root: str) -> DataFrame:
+    """One master record per flight from the newest known value of each column."""
+    return timelines.consolidate_flights(tables.read_positions(spark, root))
+
+
+def arrival_estimate_error(spark: SparkSession, root: str) -> DataFrame:
+    """Error of estimated arrivals by hours ahead of landing."""
+    return timelines.arrival_estimate_error(tables.read_details(spark, root))
+
+
+def aircraft_rotations(spark: SparkSession, root: str) -> DataFrame:
+    """Each aircraft's flights in schedule order, with turnarounds and breaks."""
+    return timelines.aircraft_rotations(_attached(spark, root, "registration", *ROUTE))
+
+
+def peak_flights_aloft(spark: SparkSession, root: str) -> DataFrame:
+    """The most flights each airline has in the air at once."""
+    return timelines.peak_flights_aloft(_enriched(spark, root))
+
+
+def nearest_airport(spark: SparkSession, root: str) -> DataFrame:
+    """The airport nearest to every valid position, whatever codes it carries."""
+    return nearest.nearest_airport(tables.read_positions(spark, root), tables.scan_airports(spark, root))
+
+
+def suggest_country_names(spark: SparkSession, root: str) -> DataFrame:
+    """The closest standard name for every country spelling that the lookup lacks."""
+    return nearest.suggest_country_names(_attached(spark, root), _geo(spark, root))
+
+
+def distinct_aircraft_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct aircraft per airline for every period of days in the feed.
+
+    Writes the daily summaries to a fresh folder and answers all periods from them."""
+    from skytrace.plans import fleet
+
+    summaries = _store(spark, "fleet-days")
+    fleet.write_daily_summaries(tables.read_positions(spark, root), summaries)
+    return fleet.distinct_aircraft(spark, summaries, fleet.every_period(spark, summaries))

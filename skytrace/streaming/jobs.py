@@ -2,8 +2,8 @@
 
 Every job reads its source as a file stream with a declared schema, keeps its progress in a
 checkpoint folder, and writes to a sink that is exactly-once across restarts: either Spark's file
-sink (whose commit log ignores files of uncommitted batches) or a ``foreachBatch`` merge into a keyed
-table whose merge is idempotent, so a batch replayed after a failure changes nothing.
+sink (whose commit log ignores files of uncommitted batches) or a ``foreachBatch`` write of one folder per
+batch, which a replay after a failure overwrites.
 
 No job keeps a watermark, so no row is lost when files arrive out of order. Lateness is judged per row
 (received_at - snapshot_ts), and copies of a row are found in the landed table itself, among the rows
@@ -28,7 +28,7 @@ from skytrace.functions.lookups import Geography
 from skytrace.operators import details as D
 from skytrace.operators import enrich as E
 from skytrace.operators.feed import utc_date
-from skytrace.plans.merge import KeyedTable
+from skytrace.plans.merge import read_batches, write_batch
 from skytrace.schemas import DETAILS, ENRICHED_COLUMNS, POSITION_COLUMNS, POSITIONS
 from skytrace.sources.snapshots import _Files
 from skytrace.sources.tables import stream_table
@@ -183,6 +183,45 @@ def fetch_monitor_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     )
 
 
+# --- emergencies ---------------------------------------------------------------------------------
+
+#: Transponder codes for unlawful interference, radio failure and general emergency.
+EMERGENCY_CODES = ("7500", "7600", "7700")
+
+
+def emergency_alerts(spark: SparkSession, root: str, paths: StreamPaths, available_now: bool = True):
+    """Write one alert per flight and emergency code, when its first row lands.
+
+    Spark keeps the (flight, code) pairs already seen as keyed state in the checkpoint, so neither later rows
+    nor a restart raise an alert again. Emergencies are rare, which keeps this state small.
+    """
+    alarmed = stream_table(spark, root, "flight_positions").where(F.col("squawk").isin(*EMERGENCY_CODES))
+    alerts = alarmed.select("flight_id", "squawk", F.col("snapshot_ts").alias("alerted_for")).dropDuplicates(["flight_id", "squawk"])
+    return _append(alerts, paths, available_now, "emergency_alerts")
+
+
+def emergency_sightings(spark: SparkSession, root: str, paths: StreamPaths, available_now: bool = True):
+    """Record every row with an emergency code, from which the extent of each alert is told."""
+    alarmed = stream_table(spark, root, "flight_positions").where(F.col("squawk").isin(*EMERGENCY_CODES))
+    return _append(alarmed.select("flight_id", "squawk", "snapshot_ts"), paths, available_now, "emergency_sightings")
+
+
+def raised_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The alert output: each alert once, with the snapshot that raised it."""
+    return _read_sink(spark, paths.sink, "flight_id string, squawk string, alerted_for timestamp")
+
+
+def emergency_alerts_result(spark: SparkSession, alerts: StreamPaths, sightings: StreamPaths) -> DataFrame:
+    """Per alert, the first and last snapshot with its code and their number; late rows count too."""
+    seen = _read_sink(spark, sightings.sink, "flight_id string, squawk string, snapshot_ts timestamp")
+    raised = raised_alerts(spark, alerts).select("flight_id", "squawk")
+    return raised.join(seen, ["flight_id", "squawk"]).groupBy("flight_id", "squawk").agg(
+        F.min("snapshot_ts").alias("first_seen"),
+        F.max("snapshot_ts").alias("last_seen"),
+        F.count_distinct("snapshot_ts").alias("snapshots"),
+    )
+
+
 # --- keyed state ----------------------------------------------------------------------------------
 
 LATEST_STATE_COLUMNS = [
@@ -218,17 +257,16 @@ def latest_state(spark: SparkSession, root: str, table_path: str, checkpoint: st
     (snapshot_ts, received_at, remaining columns), so a late row of an older snapshot never replaces
     a newer one and replaying a batch is harmless.
     """
-    table = KeyedTable(spark, table_path, _newest_position)
     src = stream_table(spark, root, "flight_positions")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(_newest_position(batch.select("flight_id", _ordered_position().alias("p"))))
+        write_batch(batch.select("flight_id", _ordered_position().alias("p")), table_path, batch_id, _newest_position)
 
     return _foreach(src, merge, checkpoint, available_now, "latest_state")
 
 
 def latest_state_result(spark: SparkSession, table_path: str) -> DataFrame:
-    cur = KeyedTable(spark, table_path, _newest_position).current()
+    cur = read_batches(spark, table_path, _newest_position)
     if cur is None:
         return spark.createDataFrame([], StructType([POSITIONS[c] for c in LATEST_STATE_COLUMNS]))
     return cur.select(*[F.col(f"p.{c}") for c in LATEST_STATE_COLUMNS])
@@ -247,25 +285,21 @@ def detail_state(spark: SparkSession, root: str, table_path: str, checkpoint: st
     Failed fetches and unusable payloads are passed over, and an older fetch that lands late never
     replaces a newer one. Flights without positions are kept, since their positions may land later.
     """
-    table = KeyedTable(spark, table_path, _chosen)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.where(D.usable(batch)).select("flight_id", F.struct(*DETAILS.fieldNames()).alias("d")))
+        payloads = batch.where(D.usable(batch)).select("flight_id", F.struct(*DETAILS.fieldNames()).alias("d"))
+        write_batch(payloads, table_path, batch_id, _chosen)
 
     return _foreach(stream_table(spark, root, "flight_details"), merge, checkpoint, available_now, "detail_state")
 
 
 def detail_state_result(spark: SparkSession, table_path: str) -> DataFrame:
-    cur = KeyedTable(spark, table_path, _chosen).current()
+    cur = read_batches(spark, table_path, _chosen)
     if cur is None:
         return spark.createDataFrame([], "flight_id string, fetch_id bigint, fetched_at timestamp, payload string")
     return cur.select("flight_id", "d.fetch_id", "d.fetched_at", "d.payload")
 
 
-def _latest_full(rows: DataFrame) -> DataFrame:
-    return _newest_position(rows)
-
-
 def _newest_revision(rows: DataFrame) -> DataFrame:
     return rows.groupBy("id").agg(F.max_by("e", "rev").alias("e"), F.max("rev").alias("rev"))
 
@@ -283,9 +317,7 @@ class EnrichmentStreams:
 
     def __init__(self, spark: SparkSession, root: str, folder: str, geo: Geography):
         self.spark, self.root, self.folder, self.geo = spark, root, folder.rstrip("/"), geo
-        self.positions = KeyedTable(spark, f"{self.folder}/positions", _latest_full)
-        self.payloads = KeyedTable(spark, f"{self.folder}/payloads", _chosen)
-        self.enriched = KeyedTable(spark, f"{self.folder}/enriched", _newest_revision)
+        self.positions, self.payloads, self.enriched = (f"{self.folder}/{name}" for name in ("positions", "payloads", "enriched"))
 
     def _envelopes(self) -> DataFrame:
         pos = stream_table(self.spark, self.root, "flight_positions")
@@ -312,20 +344,14 @@ class EnrichmentStreams:
             ).where(F.col("reason").isNotNull())
             bad.write.mode("overwrite").parquet(f"{self.folder}/quarantine/batch={batch_id}")
             usable = ok.where(D.usable(ok)).select("flight_id", F.struct(*DETAILS.fieldNames()).alias("d"))
-            if not pos.isEmpty():
-                self.positions.merge(_latest_full(pos))
-            if not usable.isEmpty():
-                self.payloads.merge(_chosen(usable))
+            write_batch(pos, self.positions, batch_id, _newest_position)
+            write_batch(usable, self.payloads, batch_id, _chosen)
             touched = pos.select("flight_id").union(usable.select("flight_id")).distinct()
-            attached = (
-                self.positions.current()
-                .join(touched, "flight_id", "left_semi")
-                .join(self.payloads.current(), "flight_id")
-                .select(*[F.col(f"p.{c}") for c in POSITION_COLUMNS], "d.fetch_id", "d.payload")
-            ) if self.positions.current() is not None and self.payloads.current() is not None else None
-            if attached is not None:
-                rows = E.project_enriched(attached, self.geo)
-                self.enriched.merge(rows.select("id", F.struct(*ENRICHED_COLUMNS).alias("e"), F.lit(batch_id).cast("bigint").alias("rev")))
+            latest = read_batches(self.spark, self.positions, _newest_position, touched)
+            attached = latest.join(read_batches(self.spark, self.payloads, _chosen, touched), "flight_id")
+            attached = attached.select(*[F.col(f"p.{c}") for c in POSITION_COLUMNS], "d.fetch_id", "d.payload")
+            rows = E.project_enriched(attached, self.geo).select("id", F.struct(*ENRICHED_COLUMNS).alias("e"))
+            write_batch(rows.withColumn("rev", F.lit(batch_id).cast("bigint")), self.enriched, batch_id, _newest_revision)
         finally:
             batch.unpersist()
 
@@ -333,7 +359,7 @@ class EnrichmentStreams:
         return _foreach(self._envelopes(), self._handle, f"{self.folder}/checkpoint", available_now, "enrich_flights")
 
     def result(self) -> DataFrame:
-        cur = self.enriched.current()
+        cur = read_batches(self.spark, self.enriched, _newest_revision)
         if cur is None:
             return self.spark.createDataFrame([], "id string")
         return E.drop_incomplete(cur.select("e.*"))

@@ -74,3 +74,12 @@ def stream_enrich_flights(spark: SparkSession, root: str) -> DataFrame:
     streams = jobs.EnrichmentStreams(spark, root, new_work_folder(spark, "stream-enrich"), _geo(spark, root))
     _run(streams.start())
     return streams.result()
+
+
+def stream_emergency_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """One alert per flight and emergency code, with its first and last snapshot."""
+    folder = new_work_folder(spark, "stream-emergencies")
+    alerts, sightings = jobs.StreamPaths.under(f"{folder}/alerts"), jobs.StreamPaths.under(f"{folder}/sightings")
+    _run(jobs.emergency_alerts(spark, root, alerts))
+    _run(jobs.emergency_sightings(spark, root, sightings))
+    return jobs.emergency_alerts_result(spark, alerts, sightings)

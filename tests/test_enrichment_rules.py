@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
+from skytrace.functions import json as J
 from skytrace.operators import details, enrich
 from tests.builders import T0, details as mk_details, geography, payload, position, positions
 
@@ -227,3 +228,11 @@ def test_text_after_the_object_makes_a_payload_unusable(spark):
     texts = ['{"a": 1}', ' {"a": {"b": 2}} \n', '{"a": 1} x', '{"a": 1} {"b": 2}', "{}", "", None]
     rows = spark.createDataFrame([(n, text) for n, text in enumerate(texts)], "n int, text string")
     assert [r.ok for r in rows.select("n", is_json_object(F.col("text")).alias("ok")).orderBy("n").collect()] == [True, True, False, False, True, False, False]
+
+
+def test_payload_with_anything_after_its_object_is_unusable(spark):
+    # Texts made up so that they complete an enclosing object or array.
+    texts = ['{"a":1}', ' {"a":{"b":[1,"}"]}}\n', '{"a":1},"w":{}', '{"a":1}},{"v":{"b":1}', '{"a":1},{"b":1}', '{"a":1}],[{"b":1}', '{"a":1} {}', "{}", '{"a":1', "[{}]", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    good = rows.where(J.is_json_object(F.col("text"))).select("n").collect()
+    assert {r.n for r in good} == {0, 1, 7}

@@ -42,12 +42,6 @@ def test_replay_reproduces_the_original_run(spark, work_dir):
 def test_upsert_is_idempotent_and_matches_latest_positions(spark, work_dir):
     folder = data_dir("sf0.001")
     pos = read_positions(spark, folder)
-    table = merge.KeyedTable(spark, f"{work_dir}/t", merge.combine_current_flights)
-    state = merge.current_flights_state(pos.where(F.col("received_at") < F.lit("2026-03-05").cast("timestamp")))
-    table.merge(state)
-    once = sorted(table.current().collect())
-    table.merge(state)
-    assert sorted(table.current().collect()) == once
     final = merge.upsert_current_flights(spark, pos, f"{work_dir}/u")
     latest = queries.latest_position_per_flight(spark, folder)
     assert final.count() == latest.count()
@@ -91,19 +85,18 @@ def test_backfill_equals_a_single_run_and_resumes_within_a_day(spark, work_dir):
                 assert one.count() == many.count() and one.exceptAll(many).isEmpty(), w.dataset
 
 
-def test_keyed_table_compaction_and_replay_keep_the_same_rows(spark, work_dir):
-    folder = data_dir("sf0.001")
-    pos = read_positions(spark, folder)
+def test_batches_in_any_order_and_replayed_give_the_same_table(spark, work_dir):
+    pos = read_positions(spark, data_dir("sf0.001"))
     days = sorted(r[0] for r in pos.select(F.to_date("received_at").alias("d")).distinct().collect())
-    table = merge.KeyedTable(spark, f"{work_dir}/k", merge.combine_current_flights, compact_every=2)
-    for day in days:
-        batch = merge.current_flights_state(pos.where(F.to_date("received_at") == F.lit(day)))
-        table.merge(batch)
-        table.merge(batch)
-    once = merge.current_flights_view(merge.combine_current_flights(merge.current_flights_state(pos)))
-    got = merge.current_flights_view(table.current())
+    table, reduced = f"{work_dir}/k", merge.combine_current_flights
+    assert merge.read_batches(spark, table, reduced) is None
+    for day in [*reversed(days), days[0], days[-1]]:
+        merge.write_batch(merge.current_flights_state(pos.where(F.to_date("received_at") == F.lit(day))), table, day.isoformat(), reduced)
+    once = merge.current_flights_view(reduced(merge.current_flights_state(pos)))
+    got = merge.current_flights_view(merge.read_batches(spark, table, reduced))
     assert got.exceptAll(once).isEmpty() and once.exceptAll(got).isEmpty()
-    assert any(n.startswith("base-") for n in S._Files(spark).list_names(f"{work_dir}/k"))
+    some = pos.select("flight_id").distinct().limit(3)
+    assert merge.read_batches(spark, table, reduced, some).count() == 3
 
 
 def test_position_quality_split_covers_every_distinct_row_once(spark, work_dir):

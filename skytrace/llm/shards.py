@@ -45,7 +45,7 @@ def _counts(rows: DataFrame, key: str, value: Column, keys: int) -> list[int]:
 def propagated(bundles: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> DataFrame:
     """Move ``bundles`` (link, cell, rows, linked, shard) towards their neighbours; ``linked`` counts the link's rows."""
     shards = len(quotas)
-    for _ in range(rounds):
+    for turn in range(rounds):
         held = _counts(bundles, "shard", F.col("rows"), shards)
         room = [max(quota - rows, 0) for quota, rows in zip(quotas, held)]
         open_ = [n for n in range(shards) if room[n]]
@@ -63,7 +63,7 @@ def propagated(bundles: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> D
         # A group moves as one, but the bundles of a group too large for that one by one.
         share = [min(1.0, free / rows) if rows else 1.0 for free, rows in zip(room, wanted)]
         alone = F.when(F.col("linked") * 64 > max(quotas), F.col("cell")).otherwise(-1)
-        drawn = F.pmod(F.xxhash64("link", alone), F.lit(1 << 20)) / (1 << 20)
+        drawn = F.pmod(F.xxhash64(F.lit(turn), "link", alone), F.lit(1 << 20)) / (1 << 20)
         moves = F.col("target").isNotNull() & (drawn < _chosen(share, F.col("target")))
         bundles = asked.withColumn("shard", F.when(moves, F.col("target")).otherwise(F.col("shard"))).drop("target")
     return bundles

@@ -28,7 +28,7 @@ from skytrace.llm.store import read, stored
 SHARDS = 16
 CELLS = 256
 #: The most rounds of moves. Each costs one join over the linked bundles.
-ROUNDS = 12
+ROUNDS = 20
 
 
 def _chosen(values: list, at: Column) -> Column:
@@ -48,7 +48,8 @@ def propagated(bundles: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> D
     for turn in range(rounds):
         held = _counts(bundles, "shard", F.col("rows"), shards)
         room = [max(quota - rows, 0) for quota, rows in zip(quotas, held)]
-        open_ = [n for n in range(shards) if room[n]]
+        # A shard that is all but full takes no more, or the last groups would wait for its last places.
+        open_ = [n for n in range(shards) if room[n] * 50 > quotas[n]]
         present = bundles.groupBy("link", "shard").agg(F.sum("rows").alias("present"))
         # Equal numbers are settled by a hash, so that all neighbours choose the same shard.
         rank = F.struct("present", F.xxhash64("link", "shard"), "shard")
@@ -56,16 +57,20 @@ def propagated(bundles: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> D
         asked = bundles.join(present, ["link", "shard"]).join(best, "link", "left")
         wants = (F.col("best.present") >= F.col("present")) & (F.col("best.shard") != F.col("shard"))
         asked = asked.select(*bundles.columns, F.when(wants, F.col("best.shard")).alias("target"))
+        # A link has at most CELLS bundles, and those that want to move have one target.
+        queue = Window.partitionBy("link", "target")
+        ahead = F.sum("rows").over(queue.orderBy("cell")) - F.col("rows")
+        asked = asked.withColumn("ahead", ahead / F.sum("rows").over(queue))
         asked = stored(asked, "shard-moves")
         wanted = _counts(asked.where("target is not null"), "target", F.col("rows"), shards)
         if not any(wanted):
             return bundles
-        # A group moves as one, but the bundles of a group too large for that one by one.
+        # If room is short, some small groups move as a whole, and of a large group as many bundles as fit.
         share = [min(1.0, free / rows) if rows else 1.0 for free, rows in zip(room, wanted)]
-        alone = F.when(F.col("linked") * 64 > max(quotas), F.col("cell")).otherwise(-1)
-        drawn = F.pmod(F.xxhash64(F.lit(turn), "link", alone), F.lit(1 << 20)) / (1 << 20)
-        moves = F.col("target").isNotNull() & (drawn < _chosen(share, F.col("target")))
-        bundles = asked.withColumn("shard", F.when(moves, F.col("target")).otherwise(F.col("shard"))).drop("target")
+        drawn = F.pmod(F.xxhash64(F.lit(turn), "link"), F.lit(1 << 20)) / (1 << 20)
+        place = F.when(F.col("linked") * 64 > max(quotas), F.col("ahead")).otherwise(drawn)
+        moves = F.col("target").isNotNull() & (place < _chosen(share, F.col("target")))
+        bundles = asked.withColumn("shard", F.when(moves, F.col("target")).otherwise(F.col("shard"))).drop("target", "ahead")
     return bundles
 
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -190,6 +191,23 @@ def test_main_text_survives_containers_with_telling_names():
     assert pages.main_text(replies) == "The story itself"
 
 
+def test_template_finds_the_article_among_neutral_elements(spark):
+    # Menus, adverts and footers differ from page to page and no name tells what is what.
+    menu = lambda n: "".join(f"<li><a href=x>{prose(2, n + k)}</a></li>" for k in range(6))
+    story = lambda n: [prose(20 + n, 100 + n), prose(30, 200 + n)]
+    page = "<html><body><div><ul>%s</ul></div><div>%s</div><div><h1>%s</h1><p>%s</p></div><div>%s</div></body></html>"
+    rows = [(n, "http://h.example/%d" % n, page % (menu(n), prose(6, 300 + n), *story(n), prose(4, 400 + n))) for n in range(40)]
+    got = {r.page_id: r.text for r in pages.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {n: "\n\n".join(story(n)) for n in range(40)}
+
+
+@pytest.mark.parametrize("part", ["<a b ", "<div>", "</div><div>", "<script ", "<!", "<a '\" ", "<article><form>"])
+def test_broken_pages_take_linear_time(part):
+    started = time.monotonic()
+    pages.main_text("<p>Text</p>" + part * (1_000_000 // len(part)))
+    assert time.monotonic() - started < 10
+
+
 def test_copies_of_a_page_are_no_template(spark):
     page = "<div class=menu>Home %d</div><div>%s</div><div>All rights</div><div>Our firm</div>"
     story = "</div><div>".join(["The first part", "The second part", "The third part"])

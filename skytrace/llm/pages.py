@@ -1,8 +1,8 @@
 """Main text of web pages, by deducing each host's template and extracting the slots that hold prose.
 
 Pages of one host are filled from a template, so the template's tokens occur equally often on every
-page. A token is a container element with its place among the containers around and before it, or a block of text in
-such a place. For each host, tokens with the same occurrence vector over all pages form a class. Pages with
+page. A token is a container element with its place among the containers around and before it, or a block of text with
+the kinds of containers around it. For each host, tokens with the same occurrence vector over all pages form a class. Pages with
 the same texts count as one, so copies of a page do not look like a template. Vectors are compared by the
 number of pages and the combined hashes of (page, count), which tasks combine before the shuffle; so a
 host with a third of all pages is no burden. Classes of several tokens on most pages are valid. Their places
@@ -65,10 +65,14 @@ ASIDE_WORDS = frozenset(
 
 @dataclass(eq=False)
 class Container:
-    """A container element. ``place`` is a hash of its path; ``aside`` tells whether it is no part of the article."""
+    """A container element; ``aside`` tells whether it is no part of the article.
+
+    ``place`` is a hash of its path with the element's number among its like, ``kind`` of the path alone.
+    """
 
     name: str
     place: int
+    kind: int
     above: Container | None = None
     aside: bool = False
     article: bool = False
@@ -120,7 +124,7 @@ def free_article(page: Page) -> None:
 
 def parsed(text: str) -> Page:
     """The containers and the blocks of text of a page, in order and in linear time."""
-    root = Container("", 0)
+    root = Container("", 0, 0)
     page, parts, position, in_link = Page([root], []), [], 0, 0
     open_: list[tuple[str, Container]] = [("", root)]
     names_open: Counter[str] = Counter()
@@ -159,8 +163,9 @@ def parsed(text: str) -> Page:
         elif name in CONTAINERS:
             names = [name.lower() for value in _NAMES.findall(match[4]) for name in value.strip("\"'").split()]
             parent = open_[-1][1]
-            kind = _token(f"{parent.place} {name} {' '.join(names)}")
-            siblings[kind] += 1
+            label = f"{name} {' '.join(names)}"
+            like = _token(f"{parent.place} {label}")
+            siblings[like] += 1
             if name in ("article", "main"):
                 for holder in parent.path():
                     if holder.article:
@@ -168,7 +173,7 @@ def parsed(text: str) -> Page:
                     holder.aside = holder.aside and holder.name != "form"
             aside = name in ASIDE or name == "header" and not parent.article or not ASIDE_WORDS.isdisjoint(names)
             article = parent.article or name in ("article", "main")
-            page.containers.append(Container(name, _token(f"{kind} {siblings[kind]}"), parent, aside and name != "body", article))
+            page.containers.append(Container(name, _token(f"{like} {siblings[like]}"), _token(f"{parent.kind} {label}"), parent, aside and name != "body", article))
             if not match[4].endswith("/"):
                 open_.append((name, page.containers[-1]))
                 names_open[name] += 1
@@ -190,7 +195,7 @@ def main_text(text: str | None, template: dict[int, bool] | None = None) -> str:
     for c in page.containers:
         slots[id(c)] = template.get(c.place, slots.get(id(c.above), True))
     article = [block for c, block in page.blocks if c.article and not c.aside]
-    prose = [block for c, block in page.blocks if slots[id(c)] and not c.aside and _token(f"{c.place} {block}") not in template]
+    prose = [block for c, block in page.blocks if slots[id(c)] and not c.aside and _token(f"{c.kind} {block}") not in template]
     return "\n\n".join(article or prose)
 
 
@@ -205,7 +210,7 @@ def templates(pages: DataFrame) -> DataFrame:
                 # What the page says apart from its menus and adverts, which may differ between copies.
                 key = _token("\n".join(block for c, block in page.blocks if not c.aside))
                 rows += [(host, key, c.place, 1, c.size, c.links) for c in page.containers]
-                texts = Counter(_token(f"{c.place} {block}") for c, block in page.blocks if not c.aside)
+                texts = Counter(_token(f"{c.kind} {block}") for c, block in page.blocks if not c.aside)
                 rows += [(host, key, token, count, 0, 0) for token, count in texts.items()]
             kinds = (pa.string(), *[pa.int64()] * 5)
             columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]

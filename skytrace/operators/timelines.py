@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.functions import json as J
-from skytrace.functions.geo import is_known_code, tail_number
-from skytrace.operators.details import usable
-from skytrace.operators.enrich import payload_fields
+from skytrace.functions.geo import haversine_km, is_known_code, manufacturer, tail_number
+from skytrace.operators.details import latest_positions, usable
+from skytrace.operators.enrich import REQUIRED_COLUMNS, explode_flight_trails, payload_fields
+from skytrace.operators.feed import position_issue
 from skytrace.schemas import POSITION_COLUMNS
 
 # Payload fields given to each position: output name -> (path, kind).
@@ -157,3 +158,49 @@ def peak_flights_aloft(enriched: DataFrame) -> DataFrame:
         F.col("peak.start").alias("peak_start"),
         F.col("peak.seconds").alias("peak_seconds"),
     )
+
+
+def flight_tracks(positions: DataFrame, details: DataFrame) -> DataFrame:
+    """Each flight's complete track in time order, with the great-circle distance flown so far.
+
+    Points come from the feed and from the trails of all usable payloads, since each fetch knows only the
+    trail up to its time. Points without a time or with impossible coordinates are left out. Of points at
+    the same second one stays: the feed's before a trail's, then the least coordinates and altitude.
+    """
+    feed = positions.select(
+        "flight_id", F.col("position_epoch").alias("point_time"), F.lit("feed").alias("source"), "latitude", "longitude", F.col("altitude").cast("bigint")
+    )
+    trails = explode_flight_trails(details.where(usable(details)).select("flight_id", "payload"))
+    trails = trails.select("flight_id", "ts", F.lit("trail"), "lat", "lng", "alt")
+    points = feed.union(trails).where(F.col("point_time").isNotNull() & position_issue(F.col("latitude"), F.col("longitude")).isNull())
+    order = F.struct("source", "latitude", "longitude", F.col("altitude").isNull().alias("unknown"), "altitude")
+    # One exchange by flight serves both the choice of points and the window.
+    chosen = points.repartition("flight_id").groupBy("flight_id", "point_time").agg(F.min(order).alias("p")).select("flight_id", "point_time", "p.*")
+    track = Window.partitionBy("flight_id").orderBy("point_time")
+    leg = haversine_km(F.lag("latitude").over(track), F.lag("longitude").over(track), F.col("latitude"), F.col("longitude"))
+    chosen = chosen.withColumn("leg", F.coalesce(leg, F.lit(0.0)))
+    return chosen.select("flight_id", "point_time", "latitude", "longitude", "altitude", "source", F.sum("leg").over(track).alias("flown_km"))
+
+
+def flight_outcomes(positions: DataFrame, details: DataFrame) -> DataFrame:
+    """What became of every flight of the feed: enriched, or the stage that lost it.
+
+    ``missing`` names the columns for which the completeness filter drops an ``incomplete`` flight; it is
+    empty for all others.
+    """
+    newest = F.max_by("payload", F.when(usable(details), F.struct("fetched_at", "fetch_id")))
+    fetches = details.groupBy("flight_id").agg(F.max(F.col("http_status") == 200).alias("_succeeded"), newest.alias("payload"))
+    fetches = fetches.withColumns({"_fetched": F.lit(True), "_succeeded": F.coalesce("_succeeded", F.lit(False)), "_usable": F.col("payload").isNotNull()})
+    latest = latest_positions(positions.select("flight_id", "snapshot_ts", "received_at", "airline_iata"))
+    fields = payload_fields(latest.join(fetches, "flight_id", "left"), ("_fetched", "_succeeded", "_usable"))
+    fields = fields.withColumn("aircraft_manufacturer", manufacturer(F.col("aircraft_model")))
+    missing = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in sorted(REQUIRED_COLUMNS))))
+    outcome = (
+        F.when(F.col("_fetched").isNull(), "never_fetched")
+        .when(~F.col("_succeeded"), "fetch_failed")
+        .when(~F.col("_usable"), "unusable_payload")
+        .when(F.size(missing) > 0, "incomplete")
+        .otherwise("enriched")
+    )
+    judged = fields.select("flight_id", outcome.alias("outcome"), missing.alias("missing"))
+    return judged.withColumn("missing", F.when(F.col("outcome") == "incomplete", F.col("missing")).otherwise(F.array().cast("array<string>")))

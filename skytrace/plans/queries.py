@@ -524,6 +524,16 @@ def aircraft_rotations(spark: SparkSession, root: str) -> DataFrame:
     return timelines.aircraft_rotations(_attached(spark, root, "registration", *ROUTE))
 
 
+def flight_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Each flight's complete track from feed and payload trails, with the distance flown so far."""
+    return timelines.flight_tracks(tables.read_positions(spark, root), tables.read_details(spark, root))
+
+
+def flight_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """For every flight of the feed, whether it was enriched or where it was lost."""
+    return timelines.flight_outcomes(tables.read_positions(spark, root), tables.read_details(spark, root))
+
+
 def peak_flights_aloft(spark: SparkSession, root: str) -> DataFrame:
     """The most flights each airline has in the air at once."""
     return timelines.peak_flights_aloft(_enriched(spark, root))

@@ -3,9 +3,12 @@
 import random
 from datetime import date, timedelta
 
+from pyspark.sql import functions as F
+
 from skytrace import schemas
+from skytrace.functions.geo import haversine_km
 from skytrace.operators import details as D
-from skytrace.operators import enrich, nearest, timelines
+from skytrace.operators import audits, enrich, nearest, timelines
 from skytrace.plans import fleet
 from skytrace.streaming import jobs
 from tests.builders import T0, details, geography, payload, position, positions
@@ -94,6 +97,55 @@ def test_peak_matches_a_count_at_every_moment(spark):
         assert got[code] == (top, min(at for at in aloft if aloft[at] == top), 500 * sum(n == top for n in aloft.values()))
 
 
+def test_tracks_merge_feed_and_trails(spark):
+    point = lambda ts, lat, lng, alt=5: {"lat": lat, "lng": lng, "alt": alt, "ts": ts}
+    at = lambda ts, lat, lon, **kw: position("a", latitude=lat, longitude=lon, position_epoch=ts, altitude=1, **kw)
+    feed = positions(spark, [at(20, 0.0, 2.0), at(20, 0.0, 2.0), at(None, 0.0, 9.0), at(40, 95.0, 0.0), at(30, 0.0, 3.0)])
+    trails = [[point(10, 0.0, 1.0), point(20, 1.0, 1.0)], [point(10, 0.0, 1.0, None), point(50, 0, 1.0)]]
+    fetches = [(n, "a", T0, 1, 200, payload(trail=trail)) for n, trail in enumerate(trails)] + [(9, "b", T0, 1, 200, payload(trail=[point(1, 1.0, 1.0)]))]
+    got = timelines.flight_tracks(feed, details(spark, fetches)).orderBy("flight_id", "point_time").collect()
+    degree = 6371.0 * 3.141592653589793 / 180
+    assert [(r.flight_id, r.point_time, r.source, r.altitude, round(r.flown_km / degree, 6)) for r in got] == [
+        ("a", 10, "trail", 5, 0), ("a", 20, "feed", 1, 1), ("a", 30, "feed", 1, 2), ("a", 50, "trail", 5, 4), ("b", 1, "trail", 5, 0)
+    ]
+
+
+def test_distance_is_unknown_without_coordinates(spark):
+    row = spark.range(1).select(*(haversine_km(*(F.lit(x).cast("double") for x in at)).alias(name) for name, at in {"a": (1, None, 2, 3), "b": (0, 0, 0, 180)}.items())).first()
+    assert row.a is None and abs(row.b - 6371.0 * 3.141592653589793) < 1e-6
+
+
+def test_every_flight_has_one_outcome(spark):
+    feed = positions(spark, [position(f, airline_iata=None if f == "e" else "AF") for f in "abcdef"])
+    fetches = [
+        (1, "b", T0, 1, 503, None),
+        (2, "c", T0, 1, 200, '{"cut": '),
+        (3, "d", T0, 1, 200, payload()),
+        (4, "d", T0, 2, 503, None),
+        (5, "e", T0, 1, 200, payload(aircraft_model=None, origin_airport_country_code=7)),
+        (6, "f", T0, 1, 200, payload(aircraft_model="N/A")),
+    ]
+    got = {r.flight_id: (r.outcome, r.missing) for r in timelines.flight_outcomes(feed, details(spark, fetches)).collect()}
+    lost = ["aircraft_manufacturer", "airline_iata", "origin_airport_country_code"]
+    assert got == {
+        "a": ("never_fetched", []), "b": ("fetch_failed", []), "c": ("unusable_payload", []),
+        "d": ("enriched", []), "e": ("incomplete", lost), "f": ("enriched", []),
+    }
+
+
+def test_audits_of_countries(spark):
+    ends = lambda a, b: payload(origin_airport_country_name=a, destination_airport_country_name=b)
+    names = [("Reunion", "Atlantis"), ("atlantis", "Antarctica"), ("Atlantis", None), ("France", "Germany")]
+    feed = positions(spark, [position(f"f{n}") for n in range(len(names))])
+    attached = D.attach_flight_details(feed, details(spark, [(n, f"f{n}", T0, 1, 200, ends(*pair)) for n, pair in enumerate(names)]))
+    geo = geography(spark)
+    assert {r.country_name for r in audits.nonstandard_countries(attached, geo).collect()} == {"Atlantis", "atlantis", None}
+    got = audits.countries_missing_continent(enrich.enrich_flights(attached, geo)).collect()
+    assert {tuple(r) for r in got} == {
+        ("origin", "atlantis", 1), ("origin", "Atlantis", 1), ("destination", "Atlantis", 1), ("destination", "Antarctica", 1), ("destination", None, 1)
+    }
+
+
 def test_nearest_airport_at_the_date_line_and_poles(spark):
     places = [("AAA", "0", "180"), ("BBB", "0", "-170"), ("CCC", "89.5", "10"), ("DDD", "-60", "0"), ("", "5", "5"), ("EEE", "5,5", "5"), ("AAB", "0", "-180")]
     airports = spark.createDataFrame([(lat, lon, None, None, None, code, None) for code, lat, lon in places], schemas.AIRPORTS)

@@ -48,20 +48,31 @@ def _usable_fields(details: DataFrame, fields: dict[str, tuple[str, str]]) -> Da
     return J.typed_fields(parsed, "_v", fields, keep)
 
 
-def enrich_position_history(positions: DataFrame, details: DataFrame) -> DataFrame:
-    """Every distinct position with the payload that was the flight's newest at its snapshot time.
+def known_payloads(details: DataFrame, fields: dict[str, tuple[str, str]]) -> DataFrame:
+    """Typed fields of each usable fetch and ``_until``, when the flight's next usable fetch replaces it."""
+    order = Window.partitionBy("flight_id").orderBy("fetched_at", "fetch_id")
+    return _usable_fields(details, fields).withColumn("_until", F.lead("fetched_at").over(order))
 
-    A payload holds from its fetch until the flight's next usable fetch, so at most one interval covers a
-    snapshot time and the as-of lookup is a join on flight_id with a range. Payloads are parsed before the
-    join, once per fetch. Fetches made later never change a row. Positions without an earlier fetch stay.
+
+def positions_as_of(positions: DataFrame, known: DataFrame) -> DataFrame:
+    """Every distinct position with the columns of the ``known_payloads`` row that held at its snapshot time.
+
+    At most one interval covers a snapshot time, so the as-of lookup is a join on flight_id with a range.
+    Fetches made later never change a row. Positions without an earlier fetch stay.
     """
-    order = Window.partitionBy("flight_id").orderBy("fetched_at", "fetch_id")
-    known = _usable_fields(details, HISTORY_FIELDS).withColumn("_until", F.lead("fetched_at").over(order))
     known = known.withColumnsRenamed({"flight_id": "_flight", "fetched_at": "_from"})
     # One exchange by flight serves both the de-duplication and the join.
-    feed = positions.select(*POSITION_COLUMNS).repartition("flight_id").distinct()
+    feed = positions.repartition("flight_id").distinct()
     covers = (F.col("_from") <= F.col("snapshot_ts")) & (F.col("_until").isNull() | (F.col("snapshot_ts") < F.col("_until")))
-    joined = feed.join(known, (F.col("flight_id") == F.col("_flight")) & covers, "left")
+    return feed.join(known, (F.col("flight_id") == F.col("_flight")) & covers, "left").drop("_flight", "_from", "_until")
+
+
+def enrich_position_history(positions: DataFrame, details: DataFrame) -> DataFrame:
+    """Every distinct position with the payload that was the flight's newest at its snapshot time.
+
+    Payloads are parsed before the join, once per fetch.
+    """
+    joined = positions_as_of(positions.select(*POSITION_COLUMNS), known_payloads(details, HISTORY_FIELDS))
     return joined.select(*POSITION_COLUMNS, "fetch_id", *HISTORY_FIELDS)
 
 

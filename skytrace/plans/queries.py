@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.functions.lookups import Geography
-from skytrace.operators import audits, details, enrich, feed, nearest, reports, timelines
+from skytrace.operators import arrivals, audits, details, enrich, feed, nearest, reports, timelines
 from skytrace.sources import tables
 
 
@@ -479,6 +479,15 @@ def backfill_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return backfill.backfill_snapshots(spark, tables.FlightTables.load(spark, root), _store(spark, "store"))
 
 
+def restate_late_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Run every snapshot on what landed in time, then those with late positions again, and show the changes."""
+    from skytrace.plans import backfill
+
+    t, store = tables.FlightTables.load(spark, root), _store(spark, "store")
+    backfill.run_on_time(spark, t, f"{store}/first")
+    return backfill.restate_late_snapshots(spark, t, f"{store}/first", f"{store}/restated")
+
+
 def upsert_current_flights(spark: SparkSession, root: str) -> DataFrame:
     """Merge the feed, one landing day at a time, into a fresh current-flights table."""
     from skytrace.plans import merge
@@ -519,6 +528,18 @@ def arrival_estimate_error(spark: SparkSession, root: str) -> DataFrame:
     return timelines.arrival_estimate_error(tables.read_details(spark, root))
 
 
+def predict_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """When each airborne flight will land, predicted at every snapshot; the error is published beside it."""
+    from skytrace.plans import etl
+    from skytrace.session import run_timestamp
+    from skytrace.sources import snapshots
+
+    store, run_ts = _store(spark, "store"), run_timestamp()
+    etl.publish_arrival_predictions(tables.read_positions(spark, root), tables.read_details(spark, root), store, run_ts)
+    predicted = snapshots.read_snapshot(spark, store, etl.RESULT, "Predicted_arrivals", run_ts)
+    return predicted.select("flight_id", "snapshot_ts", "predicted_arrival")
+
+
 def aircraft_rotations(spark: SparkSession, root: str) -> DataFrame:
     """Each aircraft's flights in schedule order, with turnarounds and breaks."""
     return timelines.aircraft_rotations(_attached(spark, root, "registration", *ROUTE))

@@ -125,3 +125,25 @@ def test_run_etl_after_a_stop_writes_only_missing_datasets(spark, work_dir):
     assert len(written) == 12
     assert S.read_snapshot(spark, work_dir, "ingest", "Flights_detailed", R1).inputFiles() == landed
     assert S.list_snapshot_ids(spark, work_dir, "enhanced", "Flights_detailed") == ["20260309060000"]
+
+
+def test_only_snapshots_with_late_positions_run_again(spark, work_dir):
+    first_root, restated_root = f"{work_dir}/first", f"{work_dir}/restated"
+    t = FlightTables.load(spark, data_dir("sf0.001"))
+    few = t.positions.where((F.col("snapshot_ts") >= "2026-03-03") & (F.col("snapshot_ts") < "2026-03-05") & (F.minute("snapshot_ts") == 0))
+    t = replace(t, positions=few)
+    backfill.run_on_time(spark, t, first_root)
+    before = sorted(S._Files(spark).list_names(f"{first_root}/ingest/Flights/snapshot_date=2026-03-03"))
+    got = backfill.restate_late_snapshots(spark, t, first_root, restated_root).collect()
+    late = {r.snapshot_ts for r in few.where(backfill.is_late()).select("snapshot_ts").distinct().collect()}
+    assert 0 < len(late) < few.select("snapshot_ts").distinct().count()
+    assert {r.snapshot_ts for r in got} == late
+    assert S.list_snapshot_ids(spark, restated_root, "ingest", "Flights") == sorted(S.snapshot_id(at) for at in late)
+    assert sorted(S._Files(spark).list_names(f"{first_root}/ingest/Flights/snapshot_date=2026-03-03")) == before
+    for r in got:
+        rows = few.where(F.col("snapshot_ts") == F.lit(r.snapshot_ts))
+        assert r.restated_flights == rows.select("flight_id").distinct().count()
+        assert r.first_flights == rows.where(~backfill.is_late()).select("flight_id").distinct().count()
+    written = S.read_snapshot(spark, restated_root, "ingest", "Flights", min(late)).inputFiles()
+    assert sorted(backfill.restate_late_snapshots(spark, t, first_root, restated_root).collect()) == sorted(got)
+    assert S.read_snapshot(spark, restated_root, "ingest", "Flights", min(late)).inputFiles() == written

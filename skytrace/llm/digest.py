@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from skytrace.llm.store import read
 
 BUCKETS = 256
-#: Largest length step, in powers of two.
-LENGTH_STEPS = 32
+#: Largest length step. Each step is half a power of two, so no text that a column can hold exceeds it.
+LENGTH_STEPS = 64
 #: Ranges of ids that documents are dealt into for each shuffle partition.
 RANGES_PER_PARTITION = 2
 RESULT = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
@@ -43,7 +43,7 @@ def steps(text: bytes) -> np.ndarray:
     counts = np.bincount((triplets * np.uint32(2654435761)) >> np.uint32(24), minlength=BUCKETS)
     ordered = np.sort(counts)
     quartiles = sum((counts > ordered[BUCKETS * part // 4 - 1]).astype(np.uint8) for part in (1, 2, 3))
-    return np.append(quartiles, min(LENGTH_STEPS, round(2 * math.log2(len(text) + 1)))).astype(np.uint8)
+    return np.append(quartiles, round(2 * math.log2(len(text) + 1))).astype(np.uint8)
 
 
 def written(digest: np.ndarray) -> str:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.llm.labelled import fold, training_sample
-from skytrace.llm.store import read
+from skytrace.llm.store import read, stored
 
 #: Labelled documents to learn from, at most.
 TRAINING_DOCUMENTS = 12_000
@@ -166,7 +166,8 @@ def chosen_stems(found: dict[str, tuple[int, float]]) -> dict[str, float]:
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
     """Learn weights and curve from ``labels.toxic``, leaving out the held-out fold."""
-    sample = training_sample(docs, labels, "toxic", FOLDS, HELD_OUT_FOLD, TRAINING_DOCUMENTS).coalesce(8)
+    # Stored first, so that the documents are read once and by all tasks; the sample itself is small.
+    sample = stored(training_sample(docs, labels, "toxic", FOLDS, HELD_OUT_FOLD, TRAINING_DOCUMENTS), "toxicity-sample").coalesce(8)
     sizes = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return Lexicon({}, exceptions)

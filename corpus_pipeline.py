@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the stage before has kept and returns documents with the same
 columns, except the last, which returns where each piece of text lies in the training windows.
+
+Results on odd input: null and empty texts are near copies of each other, so one document stays for
+all of them; of repeated rows one stays; columns beyond those of documents pass through all stages but
+the last; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -9,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytrace.llm import mixing, packing, repeats, simhash, toxicity
-from skytrace.llm.store import read, stored
+from skytrace.llm.store import passing_tables, read, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +51,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages on the documents of a data folder; each stage's result is stored for the next."""
+    """Run all stages on the documents of a data folder; each stage's result is stored for the next.
+
+    The results of the stages stay in the shared folder; tables that a stage needs on its way are deleted.
+    """
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        with passing_tables(spark):
+            docs = stored(stage(spark, docs, sf_dir), name, keep=True)
     return docs

@@ -2,7 +2,7 @@
 
 Every document is tokenised, closed with an end token and cut: first into whole windows, which need
 no packing, then its rest into pieces of at most a quarter window. Pieces are dealt into groups of a
-few hundred windows. In a group, Karmarkar-Karp differencing starts with one partial partition for
+few hundred windows, tiny pieces in bundles. In a group, Karmarkar-Karp differencing starts with one partial partition for
 each piece and keeps merging the two with the largest imbalance, fullest parts with emptiest, until
 one near-equal partition is left. Should its fullest window exceed the capacity, the group is
 partitioned again with one window more.
@@ -33,6 +33,8 @@ WINDOW_TOKENS = 2048
 END_TOKEN = 1
 #: Windows that one group of pieces fills.
 GROUP_WINDOWS = 256
+#: A window has room for this many bundles of tiny pieces.
+BUNDLES = 32
 #: Where the window count starts, against the fewest that could hold a group's tokens.
 HEADROOM = 1 + 1 / 128
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -156,14 +158,28 @@ def differencing(lengths: np.ndarray, parts: int) -> np.ndarray:
     return np.array([places[i][-1] for i in range(len(lengths))], np.int64)
 
 
+def bundles(lengths: np.ndarray, size: int) -> np.ndarray:
+    """The bundle of each piece: those under ``size`` tokens share bundles of about that size, others have their own."""
+    tiny = lengths < size
+    bundle = np.empty(len(lengths), np.int64)
+    bundle[tiny] = (np.cumsum(lengths[tiny]) - 1) // size
+    bundle[~tiny] = bundle[tiny].max(initial=-1) + 1 + np.arange((~tiny).sum())
+    return bundle
+
+
 def fill_windows(lengths: np.ndarray, window: int) -> np.ndarray:
-    """The window of each piece: as few near-equal windows as differencing fits under the capacity."""
+    """The window of each piece: as few near-equal windows as differencing fits under the capacity.
+
+    Tiny pieces are bundled first, so the number of partial partitions depends on the tokens alone.
+    """
+    bundle = bundles(lengths, window // BUNDLES)
+    lengths = np.bincount(bundle, lengths).astype(np.int64)
     total = int(lengths.sum())
     count = max(1, -(-total // window), int(total * HEADROOM) // window)
     while True:
         part = differencing(lengths, count)
         if np.bincount(part, lengths).max() <= window:
-            return part
+            return part[bundle]
         count += 1
 
 

@@ -51,6 +51,22 @@ def _words(data: np.ndarray, first: int, count: int) -> np.ndarray:
     return np.ndarray((count,), "<u8", data, first, (1,))
 
 
+def _hashes(data: np.ndarray, first: int, count: int) -> np.ndarray:
+    """A hash of the ANCHOR bytes at each position from ``first`` on, joined from hashes of 8, 16 and 32 bytes."""
+
+    def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        out = left * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(32)
+        out += right
+        out *= np.uint64(0xD6E8FEB86659FD93)
+        out ^= out >> np.uint64(32)
+        return out
+
+    eight = _words(data, first, count + ANCHOR - 8)
+    sixteen = joined(eight[:-8], eight[8:])
+    return joined(joined(sixteen[:count], sixteen[16 : 16 + count]), sixteen[32 : 32 + count])
+
+
 def anchored_blocks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Blocks of strings with one anchor: the anchor's hash, the first string's start, their number.
 
@@ -62,11 +78,7 @@ def anchored_blocks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     for first in range(0, max(0, size - LENGTH + 1), STRINGS):
         count = min(STRINGS, size - LENGTH + 1 - first)
         spots = count + width - 1
-        mixed = np.zeros(spots, np.uint64)
-        for at in range(0, ANCHOR, 8):
-            mixed += _words(data, first + at, spots)
-            mixed *= np.uint64(0x9E3779B97F4A7C15)
-            mixed ^= mixed >> np.uint64(32)
+        mixed = _hashes(data, first, spots)
         # The position in the low bits makes the leftmost of equal hashes the least.
         ranked = np.full(-(-spots // width) * width + width, ~np.uint64(0))
         ranked[:spots] = mixed & ~_POSITION | np.arange(spots, dtype=np.uint64)
@@ -136,18 +148,43 @@ class BlindTrie:
                 waiting += [below[byte] for byte in sorted(below, reverse=True)]
 
 
+def multikey_quicksort(data: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes in the order of their first SHALLOW bytes, and where each group that agrees in them begins.
+
+    Every unsorted part is split three ways around its middle key, the eight bytes at the part's depth. The
+    part with equal keys goes on eight bytes deeper. All parts are split at once, so numpy does each step.
+    """
+    words = np.ndarray((len(data),), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), 0, (1,))
+    ordered, begins = np.empty_like(suffixes), np.zeros(len(suffixes), bool)
+    # Parts by where they begin in the result, their sizes and depths; ``rows`` holds their suffixes in turn.
+    rows, home, size, depth = suffixes, np.zeros(1, np.int64), np.array([len(suffixes)]), np.zeros(1, np.int64)
+    while len(rows):
+        key = words[rows + np.repeat(depth, size)].byteswap()
+        start = np.cumsum(size) - size
+        ends = np.stack([key[start], key[start + size // 2], key[start + size - 1]])
+        middle = np.repeat(np.sort(ends, axis=0)[1], size)
+        sides = [np.flatnonzero(side) for side in (key < middle, key == middle, key > middle)]
+        counts = np.stack([np.diff(np.searchsorted(side, np.append(start, len(rows)))) for side in sides], axis=1)
+        before = np.cumsum(counts, axis=1) - counts
+        split = np.empty_like(rows)
+        for n, side in enumerate(sides):
+            first = np.cumsum(counts[:, n]) - counts[:, n]
+            split[np.arange(len(side)) + np.repeat(start + before[:, n] - first, counts[:, n])] = rows[side]
+        home, depth, size = (home[:, None] + before).ravel(), (depth[:, None] + np.array([0, 8, 0])).ravel(), counts.ravel()
+        done = (size <= 1) | (depth >= SHALLOW)
+        begins[home[done & (size > 0)]] = True
+        settled = np.repeat(done, size)
+        place = np.arange(len(rows)) + np.repeat(home - np.cumsum(size) + size, size)
+        ordered[place[settled]] = split[settled]
+        rows, home, size, depth = split[~settled], home[~done], size[~done], depth[~done]
+    return ordered, np.flatnonzero(begins)
+
+
 def equal_strings(data: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, Iterator[list[int]]]:
     """Deep-shallow sorting: suffixes told apart by their first bytes, and groups with equal strings."""
     text = data.tobytes()
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    order, group = np.arange(len(suffixes)), np.zeros(len(suffixes), np.int64)
-    for depth in range(0, SHALLOW, 8):
-        key = np.ndarray((len(data),), "<u8", padded, 0, (1,))[suffixes[order] + depth].byteswap()
-        by = np.lexsort((key, group))
-        order, key, group = order[by], key[by], group[by]
-        group = np.cumsum((np.diff(group, prepend=-1) != 0) | (np.diff(key, prepend=key[:1]) != 0))
-    ordered = suffixes[order]
-    edges = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group))
+    ordered, begins = multikey_quicksort(data, suffixes)
+    edges = np.append(begins, len(ordered))
     alone = np.diff(edges) == 1
 
     def deep() -> Iterator[list[int]]:

@@ -48,8 +48,28 @@ def newest_row(columns: list[str]) -> F.Column:
 
 
 def usable(details: DataFrame) -> F.Column:
-    """Predicate: the fetch succeeded and its payload parses as a JSON object."""
-    return (F.col("http_status") == 200) & J.is_json_object(F.col("payload"))
+    """Predicate: the fetch succeeded and its payload parses as a JSON object; judged fetches know it already."""
+    return (F.col("http_status") == 200) & (F.col("fault").isNull() if "fault" in details.columns else J.is_json_object(F.col("payload")))
+
+
+def _fault(details: DataFrame) -> F.Column:
+    """Why the payload of a successful fetch cannot be used: ``null_payload``, ``invalid_json`` or NULL."""
+    if "fault" in details.columns:
+        return F.col("fault")
+    return F.when(F.col("payload").isNull(), "null_payload").when(~J.is_json_object(F.col("payload")), "invalid_json")
+
+
+def judge_fetches(details: DataFrame) -> DataFrame:
+    """The fetch log with ``fault``, what is wrong with a successful fetch's payload; unusable payloads become NULL.
+
+    A job that needs several of the functions below stores this table and passes it to them in place of
+    the log. They then give the same results without parsing a payload again, and those that only need
+    to know which fetches are usable no longer read the payloads.
+    """
+    fault = F.when(F.col("http_status") == 200, _fault(details))
+    # Made by a generator, so that a payload is parsed once per row and not once per column.
+    judged = details.select("fetch_id", "flight_id", "fetched_at", "http_status", "payload", F.explode(F.array(fault)).alias("fault"))
+    return judged.withColumn("payload", F.when(usable(judged), F.col("payload")))
 
 
 def chosen_payloads(details: DataFrame) -> DataFrame:
@@ -107,9 +127,8 @@ def quarantine_bad_payloads(positions: DataFrame, details: DataFrame) -> DataFra
     ``unknown_flight`` (the flight is not in the position feed). Other statuses are never quarantined.
     """
     known = positions.select("flight_id").distinct().withColumn("_known", F.lit(True))
-    fault = F.when(F.col("payload").isNull(), "null_payload").when(~J.is_json_object(F.col("payload")), "invalid_json")
     # Payloads are judged where they are read; only ids and reasons go through the join.
-    ok = details.where(F.col("http_status") == 200).select("fetch_id", "flight_id", "fetched_at", fault.alias("_fault"))
+    ok = details.where(F.col("http_status") == 200).select("fetch_id", "flight_id", "fetched_at", _fault(details).alias("_fault"))
     ok = ok.join(known, "flight_id", "left")
     reason = F.coalesce("_fault", F.when(F.col("_known").isNull(), "unknown_flight"))
     return (

@@ -126,12 +126,13 @@ def test_usable_payload_must_be_a_json_object(spark):
             (9, "g", T0 + timedelta(minutes=5), 2, 200, payload()[:10]),  # newer but truncated
         ],
     )
-    attached = {r.flight_id: r.fetch_id for r in details.attach_flight_details(pos, det).collect()}
-    assert attached == {"a": 1, "f": 6, "g": 8}
-    missing = {r.flight_id: (r.fetch_attempts, r.last_http_status) for r in details.flights_without_details(pos, det).collect()}
-    assert missing == {"b": (1, 200), "c": (1, 200), "d": (1, 200), "e": (1, 503)}
-    quarantined = {r.fetch_id: r.reason for r in details.quarantine_bad_payloads(pos, det).collect()}
-    assert quarantined == {2: "invalid_json", 3: "invalid_json", 4: "null_payload", 7: "unknown_flight", 9: "invalid_json"}
+    for fetches in (det, details.judge_fetches(det)):
+        attached = {r.flight_id: r.fetch_id for r in details.attach_flight_details(pos, fetches).collect()}
+        assert attached == {"a": 1, "f": 6, "g": 8}
+        missing = {r.flight_id: (r.fetch_attempts, r.last_http_status) for r in details.flights_without_details(pos, fetches).collect()}
+        assert missing == {"b": (1, 200), "c": (1, 200), "d": (1, 200), "e": (1, 503)}
+        quarantined = {r.fetch_id: r.reason for r in details.quarantine_bad_payloads(pos, fetches).collect()}
+        assert quarantined == {2: "invalid_json", 3: "invalid_json", 4: "null_payload", 7: "unknown_flight", 9: "invalid_json"}
 
 
 def test_latest_position_prefers_newest_snapshot_even_if_landed_late(spark):

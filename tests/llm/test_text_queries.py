@@ -5,6 +5,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def by_id(frame):
     ("query", "label", "folds", "held_out", "least"),
     [(quality.quality_scores, "quality", 4, 2, 0.7), (toxicity.toxicity_scores, "toxic", 5, 0, 0.5)],
 )
-def test_scores_of_held_out_documents(spark, texts, query, label, folds, held_out, least):
+def test_scores_of_held_out_documents(spark, query, label, folds, held_out, least):
     rows = by_id(query(spark, data_dir("sf0.01")))
     for n, row in rows.items():
         assert row.held_out == (zlib.crc32(str(n).encode()) % folds == held_out)
@@ -108,10 +109,10 @@ def test_digests_windows_and_pages_cover_every_row(spark, folder, texts):
 
 
 def test_many_tiny_pieces_fill_their_windows():
-    lengths = packing.np.array([2, 3, 2, 90, 500] * 20_000 + [1] * 100_000)[:: 3]
+    lengths = np.array([2, 3, 2, 90, 500] * 20_000 + [1] * 100_000)[::3]
     for part in (lengths[:40], lengths[lengths < 4]):
         window = packing.fill_windows(part, 2048)
-        filled = packing.np.bincount(window, part)
+        filled = np.bincount(window, part)
         assert filled.max() <= 2048 and len(filled) <= 1 + 1.03 * part.sum() / 2048
 
 

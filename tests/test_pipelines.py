@@ -1,7 +1,9 @@
 """End-to-end jobs: resumable runs, replay, merges and backfill."""
 
+import os
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
+from hashlib import sha512
 
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from skytrace.plans import backfill, etl, merge, queries
 from skytrace.schemas import ENRICHED, REPORT_SCHEMAS
 from skytrace.sources import snapshots as S
 from skytrace.sources.tables import FlightTables, read_positions
+from tests.builders import T0, details, payload, position, positions
 from tests.conftest import data_dir
 
 R1, R2 = datetime(2026, 3, 9, 6, 0, 0), datetime(2026, 3, 9, 7, 0, 0)
@@ -147,3 +150,29 @@ def test_only_snapshots_with_late_positions_run_again(spark, work_dir):
     written = S.read_snapshot(spark, restated_root, "ingest", "Flights", min(late)).inputFiles()
     assert sorted(backfill.restate_late_snapshots(spark, t, first_root, restated_root).collect()) == sorted(got)
     assert S.read_snapshot(spark, restated_root, "ingest", "Flights", min(late)).inputFiles() == written
+
+
+def test_backfilled_payloads_take_less_space_than_their_text(spark, work_dir):
+    # Flights and remarks are made up for the test; hexadecimal digits hold half of what their text takes.
+    remarks = {f"{n:04d}": "".join(sha512(f"{n}-{k}".encode()).hexdigest() for k in range(16)) for n in range(150)}
+    t = replace(
+        FlightTables.load(spark, data_dir("sf0.001")),
+        positions=positions(spark, [position(f, T0 + timedelta(minutes=30 * k)) for f in remarks for k in range(2)]),
+        details=details(spark, [(n, f, T0, 1, 200, payload(remark=text)) for n, (f, text) in enumerate(remarks.items())]),
+    )
+    assert [r.detailed_flights for r in backfill.backfill_snapshots(spark, t, work_dir).collect()] == [150, 150]
+    files = [f for k in range(2) for f in S.read_snapshot(spark, work_dir, "ingest", "Flights_detailed", T0 + timedelta(minutes=30 * k)).inputFiles()]
+    assert sum(os.path.getsize(f.removeprefix("file://")) for f in files) < 0.75 * 2 * sum(map(len, remarks.values()))
+
+
+def test_positions_of_a_stretch_travel_with_one_payload(spark, work_dir):
+    # Made-up flights, each seen in eight snapshots; one row comes twice and one was replaced by a later row.
+    seen = [position(f, T0 + timedelta(minutes=30 * k)) for f in ("a", "b") for k in range(8)]
+    pos = positions(spark, [*seen, seen[0], position("a", T0, T0 + timedelta(hours=1), altitude=7)])
+    chosen = spark.createDataFrame([("a", 1, payload())], "flight_id string, fetch_id bigint, payload string")
+    assert backfill._stretches(pos, chosen).where("payload is not null").count() == 1
+    backfill._stage_positions(pos, chosen, f"{work_dir}/staged")
+    got = spark.read.parquet(f"{work_dir}/staged")
+    assert {r.kind: r["count"] for r in got.groupBy("kind").count().collect()} == {"attached": 8, "unfetched": 8, "older": 1}
+    assert got.where("payload is not null").count() == got.where("kind = 'attached'").count()
+    assert [r.altitude for r in got.where((F.col("snapshot_ts") == F.lit(T0)) & (F.col("kind") == "attached")).collect()] == [7]

@@ -313,6 +313,9 @@ class EnrichmentStreams:
     they land. After each batch, flights touched by it are re-enriched from the current state and
     their rows revised; a payload landing before any position waits in state until the position
     arrives.
+
+    A batch is reduced while it is read and never cached: unpacked, its columns are many times as large as
+    its files, and a task would hold a whole split of them.
     """
 
     def __init__(self, spark: SparkSession, root: str, folder: str, geo: Geography):
@@ -329,31 +332,29 @@ class EnrichmentStreams:
         )
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            pos = batch.where(F.col("p").isNotNull()).select("flight_id", "p")
-            det = batch.where(F.col("d").isNotNull()).select("flight_id", "d")
-            ok = det.select("d.*").where(F.col("http_status") == 200)
-            bad = ok.select(
-                "fetch_id",
-                "flight_id",
-                "fetched_at",
-                F.when(F.col("payload").isNull(), "null_payload")
-                .when(~D.usable(ok), "invalid_json")
-                .alias("reason"),
-            ).where(F.col("reason").isNotNull())
-            bad.write.mode("overwrite").parquet(f"{self.folder}/quarantine/batch={batch_id}")
-            usable = ok.where(D.usable(ok)).select("flight_id", F.struct(*DETAILS.fieldNames()).alias("d"))
-            write_batch(pos, self.positions, batch_id, _newest_position)
-            write_batch(usable, self.payloads, batch_id, _chosen)
-            touched = pos.select("flight_id").union(usable.select("flight_id")).distinct()
-            latest = read_batches(self.spark, self.positions, _newest_position, touched)
-            attached = latest.join(read_batches(self.spark, self.payloads, _chosen, touched), "flight_id")
-            attached = attached.select(*[F.col(f"p.{c}") for c in POSITION_COLUMNS], "d.fetch_id", "d.payload")
-            rows = E.project_enriched(attached, self.geo).select("id", F.struct(*ENRICHED_COLUMNS).alias("e"))
-            write_batch(rows.withColumn("rev", F.lit(batch_id).cast("bigint")), self.enriched, batch_id, _newest_revision)
-        finally:
-            batch.unpersist()
+        pos = batch.where(F.col("p").isNotNull()).select("flight_id", "p")
+        det = batch.where(F.col("d").isNotNull()).select("flight_id", "d")
+        ok = det.select("d.*").where(F.col("http_status") == 200)
+        bad = ok.select(
+            "fetch_id",
+            "flight_id",
+            "fetched_at",
+            F.when(F.col("payload").isNull(), "null_payload")
+            .when(~D.usable(ok), "invalid_json")
+            .alias("reason"),
+        ).where(F.col("reason").isNotNull())
+        bad.write.mode("overwrite").parquet(f"{self.folder}/quarantine/batch={batch_id}")
+        usable = ok.where(D.usable(ok)).select("flight_id", F.struct(*DETAILS.fieldNames()).alias("d"))
+        write_batch(pos, self.positions, batch_id, _newest_position)
+        write_batch(usable, self.payloads, batch_id, _chosen)
+        # Both tables now have one row for each flight of the batch, so it need not be read again.
+        written = [self.spark.read.parquet(f"{table}/batch={batch_id}").select("flight_id") for table in (self.positions, self.payloads)]
+        touched = written[0].union(written[1]).distinct()
+        latest = read_batches(self.spark, self.positions, _newest_position, touched)
+        attached = latest.join(read_batches(self.spark, self.payloads, _chosen, touched), "flight_id")
+        attached = attached.select(*[F.col(f"p.{c}") for c in POSITION_COLUMNS], "d.fetch_id", "d.payload")
+        rows = E.project_enriched(attached, self.geo).select("id", F.struct(*ENRICHED_COLUMNS).alias("e"))
+        write_batch(rows.withColumn("rev", F.lit(batch_id).cast("bigint")), self.enriched, batch_id, _newest_revision)
 
     def start(self, available_now: bool = True):
         return _foreach(self._envelopes(), self._handle, f"{self.folder}/checkpoint", available_now, "enrich_flights")

@@ -14,7 +14,7 @@ from skytrace.plans import queries
 from skytrace.schemas import DETAILS
 from skytrace.sources.tables import read_details, read_positions
 from skytrace.streaming import jobs
-from tests.builders import T0
+from tests.builders import T0, details, geography, payload, position, positions
 from tests.conftest import data_dir
 
 
@@ -144,3 +144,18 @@ def test_files_out_of_landing_order_lose_no_rows(spark, work_dir):
     for got, want in wanted:
         assert not got.isEmpty()
         assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_enrichment_does_not_cache_its_batches(spark, work_dir, monkeypatch):
+    # Two made-up flights, one of them without a payload.
+    positions(spark, [position("a"), position("b")]).write.parquet(f"{work_dir}/flight_positions.parquet")
+    details(spark, [(1, "a", T0, 1, 200, payload()), (2, "b", T0, 1, 200, "{")]).write.parquet(f"{work_dir}/flight_details.parquet")
+
+    def refuse(*_):
+        raise AssertionError("a batch can be larger than the memory of the cluster")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    streams = jobs.EnrichmentStreams(spark, work_dir, f"{work_dir}/enrich", geography(spark))
+    streams.start().awaitTermination()
+    assert [r.id for r in streams.result().collect()] == ["a"]
+    assert [(r.flight_id, r.reason) for r in streams.quarantined().collect()] == [("b", "invalid_json")]

@@ -176,3 +176,13 @@ def test_positions_of_a_stretch_travel_with_one_payload(spark, work_dir):
     assert {r.kind: r["count"] for r in got.groupBy("kind").count().collect()} == {"attached": 8, "unfetched": 8, "older": 1}
     assert got.where("payload is not null").count() == got.where("kind = 'attached'").count()
     assert [r.altitude for r in got.where((F.col("snapshot_ts") == F.lit(T0)) & (F.col("kind") == "attached")).collect()] == [7]
+
+
+def test_payloads_of_flights_to_one_airport_lie_together(spark, work_dir):
+    # Made-up flights that land in an order unrelated to their airports.
+    pos = positions(spark, [position(f"{n:03d}", destination_airport_iata="ABC"[n * 7 % 3]) for n in range(60)])
+    chosen = pos.select("flight_id", F.lit(1).cast("bigint").alias("fetch_id"), F.lit(payload()).alias("payload"))
+    backfill._stage_positions(pos, chosen, f"{work_dir}/staged")
+    for file in spark.read.parquet(f"{work_dir}/staged").inputFiles():
+        airports = [r.destination_airport_iata for r in spark.read.parquet(file).coalesce(1).collect()]
+        assert airports == sorted(airports)
